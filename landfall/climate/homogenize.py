@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from landfall.climate.stations import located
 from landfall.functions.dates import month_start
 from landfall.functions.stats import up_to_row
-from landfall.model.readings import station_series
+from landfall.model.readings import station_years
+from landfall.operators.joins import join_lookup, salted_join
 from landfall.operators.neighbours import nearest_neighbours
+from landfall.periods import MONTH_NAMES
 from landfall.schemas import DATE, DOUBLE, STATION, TEMPERATURES, columns, pick
 from landfall.session import materialize, run_together
 from landfall.sources.tables import TEMPERATURE
@@ -52,79 +54,96 @@ def homogenize(warehouse: Warehouse, readings: DataFrame, rules: BreakRules = Br
     A station that is too short, has no valid coordinates or has too few neighbours in its months
     cannot be judged, and is published unchanged.
     """
-    series = materialize(_with_ids_and_anomalies(station_series(readings)))
-    breaks = find_breaks(series, rules)
+    stations = materialize(_whole_series(readings))
+    judged = join_lookup(stations, find_breaks(stations, rules), ["id"])
 
-    with_breaks = series.join(breaks, "id", "left")
-    corrected = with_breaks.withColumn("adjustment", _adjustment()).withColumn(
-        "corrected_temp", F.col("temperature") + F.col("adjustment")
-    )
-    shifts = (
-        with_breaks.where("is_first")
-        .select(*STATION, F.inline("breaks"))
-        .withColumn("month", month_start("month_no"))
+    def unpacked(name: str) -> DataFrame:
+        rows = judged.select(*STATION, "breaks", F.inline(name))
+        return rows.withColumn("month", month_start("month_no"))
+
+    corrected = (
+        unpacked("series")
+        .withColumn("adjustment", _adjustment(F.col("month_no")))
+        .withColumn("corrected_temp", F.col("temperature") + F.col("adjustment"))
     )
     run_together(
         warehouse.spark,
         lambda: warehouse.overwrite(HOMOGENIZED_SERIES, corrected),
-        lambda: warehouse.overwrite(LEVEL_SHIFTS, shifts),
+        lambda: warehouse.overwrite(LEVEL_SHIFTS, unpacked("breaks")),
     )
 
 
-def find_breaks(series: DataFrame, rules: BreakRules) -> DataFrame:
+def find_breaks(stations: DataFrame, rules: BreakRules) -> DataFrame:
     """The `breaks` of each station `id` that has any, as a list of `month_no` and `shift`."""
-    long_enough = series.where(F.col("is_first") & (F.col("months") >= 2 * rules.min_months))
-    pairs = materialize(
-        nearest_neighbours(located(long_enough), rules.neighbours).select("id", "neighbour")
-    )
-    anomalies = series.where(F.abs("anomaly") <= rules.max_anomaly).select(
-        "id", "month_no", "anomaly"
-    )
+    eligible = located(stations.where(F.size("series") >= 2 * rules.min_months))
+    near = nearest_neighbours(eligible, rules.neighbours).select("id", "neighbour")
+    # Each station is listed with its own neighbours, so that one join fetches all their series.
+    pairs = materialize(near.union(eligible.select("id", "id")))
 
-    breaks = series.limit(0).select("id", _no_breaks().alias("breaks"))
-    open_pairs = pairs
+    breaks = stations.limit(0).select("id", _no_breaks().alias("breaks"))
+    open_pairs, involved = pairs, stations
     for _ in range(rules.max_passes):
-        differences = _differences(anomalies.join(breaks, "id", "left"), open_pairs)
+        differences = _differences(join_lookup(involved, breaks, ["id"]), open_pairs, rules)
         before, breaks = breaks, materialize(_measure(_split_segments(differences, rules), rules))
         if _same_months(before, breaks):
             break
         # A comparison can only come out differently where it involves a corrected station.
-        beside = pairs.join(breaks.select(F.col("id").alias("neighbour")), "neighbour")
-        open_pairs = pairs.join(beside.select("id").union(breaks.select("id")), "id", "left_semi")
+        corrected = breaks.select(F.col("id").alias("neighbour"))
+        affected = join_lookup(pairs, corrected, ["neighbour"], "left_semi")
+        open_pairs = materialize(pairs.join(affected.select("id"), "id", "left_semi"))
+        needed = open_pairs.select(F.col("neighbour").alias("id")).distinct()
+        involved = join_lookup(stations, needed, ["id"], "left_semi")
     return breaks
 
 
-def _with_ids_and_anomalies(series: DataFrame) -> DataFrame:
-    """Anomalies are taken from medians here, which a reading in the wrong unit cannot move."""
-    station = Window.partitionBy(*STATION)
-    normal = F.median("temperature").over(Window.partitionBy(*STATION, F.month("month")))
-    return series.withColumns(
-        {
-            "id": F.unhex(F.md5(F.to_json(F.array(*STATION)))),
-            "months": F.count("*").over(station),
-            "is_first": F.col("month_no") == F.min("month_no").over(station),
-        }
-    ).withColumn("anomaly", F.col("temperature") - normal)
+def _whole_series(readings: DataFrame) -> DataFrame:
+    """One row per station, with an `id` and the list `series` of its measured months.
+
+    Anomalies are taken from medians here, which a reading in the wrong unit cannot move.
+    """
+    years = station_years(readings).groupBy(*STATION).agg(
+        F.array(*map(F.median, MONTH_NAMES)).alias("medians"),
+        F.collect_list(F.struct("year", F.array(*MONTH_NAMES).alias("values"))).alias("years"),
+    )
+
+    def months_of(year: Column) -> Column:
+        def month(value: Column, place: Column) -> Column:
+            return F.struct(
+                (year["year"] * 12 + place).alias("month_no"),
+                value.alias("temperature"),
+                (value - F.get("medians", place)).alias("anomaly"),
+            )
+
+        months = F.transform(year["values"], month)
+        return F.filter(months, lambda month: month.temperature.isNotNull())
+
+    series = F.flatten(F.transform("years", months_of)).alias("series")
+    return years.select(*STATION, F.monotonically_increasing_id().alias("id"), series)
 
 
-def _differences(anomalies: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each month's own anomaly less the mean of the neighbours' without the highest and lowest."""
-    corrected = anomalies.select(
-        F.col("id").alias("neighbour"), "month_no", (F.col("anomaly") + _adjustment()).alias("value")
+def _differences(stations: DataFrame, pairs: DataFrame, rules: BreakRules) -> DataFrame:
+    """A month's own anomaly, less the neighbours' corrected mean without their two extremes."""
+    series = stations.select(
+        F.col("id").alias("neighbour"), "breaks", "series.month_no", "series.anomaly"
     )
-    inner_total = F.sum("value") - F.min("value") - F.max("value")
-    regional = (
-        pairs.join(corrected, "neighbour")
+    month_no, is_own = F.col("month_no"), F.col("id") == F.col("neighbour")
+    theirs = F.when(~is_own, F.col("anomaly") + _adjustment(month_no))
+    breaks_so_far = F.size(F.filter("breaks", lambda known: known.month_no <= month_no))
+    return (
+        salted_join(pairs, series, ["neighbour"], "inner")
+        .repartition("id")
+        .select("id", "neighbour", "breaks", F.inline(F.arrays_zip("month_no", "anomaly")))
+        .where(F.abs("anomaly") <= rules.max_anomaly)
+        .withColumns({"theirs": theirs, "segment": F.when(is_own, breaks_so_far)})
         .groupBy("id", "month_no")
-        .agg(inner_total.alias("inner_total"), (F.count("*") - 2).alias("inner_count"))
-        .where("inner_count > 0")
-    )
-    breaks_so_far = F.filter(_known_breaks(), lambda known: known.month_no <= F.col("month_no"))
-    return anomalies.join(regional, ["id", "month_no"]).select(
-        "id",
-        "month_no",
-        F.size(breaks_so_far).alias("segment"),
-        (F.col("anomaly") - F.col("inner_total") / F.col("inner_count")).alias("difference"),
+        .agg(
+            F.max("segment").alias("segment"),
+            F.max(F.when(is_own, F.col("anomaly"))).alias("own"),
+            (F.sum("theirs") - F.min("theirs") - F.max("theirs")).alias("inner_total"),
+            (F.count("theirs") - 2).alias("inner_count"),
+        )
+        .where("own IS NOT NULL AND inner_count > 0")
+        .withColumn("difference", F.expr("own - inner_total / inner_count"))
     )
 
 
@@ -132,7 +151,7 @@ def _split_segments(differences: DataFrame, rules: BreakRules) -> DataFrame:
     """Mark as `after_split` the months that follow a segment's clearest step, if it is clear."""
     segment = ["id", "segment"]
     whole, so_far = Window.partitionBy(*segment), up_to_row(segment, "month_no")
-    sums = differences.repartition("id").withColumns(
+    sums = differences.withColumns(
         {
             "n": F.count("*").over(whole),
             "mean": F.avg("difference").over(whole),
@@ -169,14 +188,10 @@ def _same_months(before: DataFrame, after: DataFrame) -> bool:
     return dated.where("count = 1").isEmpty()
 
 
-def _adjustment() -> Column:
+def _adjustment(month_no: Column) -> Column:
     """What a month needs to reach the latest level: the sum of all shifts that came after it."""
-    later = F.filter(_known_breaks(), lambda known: known.month_no > F.col("month_no"))
-    return F.aggregate(later, F.lit(0.0), lambda total, known: total + known["shift"])
-
-
-def _known_breaks() -> Column:
-    return F.coalesce("breaks", _no_breaks())
+    later = F.filter("breaks", lambda known: known.month_no > month_no)
+    return F.zeroifnull(F.aggregate(later, F.lit(0.0), lambda total, known: total + known["shift"]))
 
 
 def _no_breaks() -> Column:

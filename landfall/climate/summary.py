@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geo import latitude_degrees, longitude_degrees
 from landfall.functions.text import climate_name, upper_country
-from landfall.functions.values import floor_to
-from landfall.model.readings import station_series, with_anomalies
-from landfall.schemas import STATION
+from landfall.functions.values import computed_once, floor_to
+from landfall.model.readings import station_years, with_normals
+from landfall.periods import MONTH_NAMES
 
 
 def country_statistics(readings: DataFrame) -> DataFrame:
@@ -51,13 +51,14 @@ def yearly_anomalies(readings: DataFrame) -> DataFrame:
     Each station is measured against its own normals and weighs the same, so a station that opens
     or closes does not look like a change of climate.
     """
+    anomalies = F.zip_with(F.array(*MONTH_NAMES), "normals", lambda value, normal: value - normal)
+    total = F.aggregate("anomalies", F.lit(0.0), lambda total, anomaly: total + anomaly)
     last_ten_years = Window.partitionBy("country").orderBy("year").rangeBetween(-9, 0)
     return (
-        with_anomalies(station_series(readings))
-        .groupBy(*STATION, F.year("month").alias("year"))
-        .agg(F.avg("anomaly").alias("anomaly"))
+        with_normals(station_years(readings).dropna(how="all", subset=MONTH_NAMES))
+        .withColumn("anomalies", F.array_compact(anomalies))
         .groupBy("country", "year")
-        .agg(F.count("*").alias("stations"), F.avg("anomaly").alias("anomaly"))
+        .agg(F.count("*").alias("stations"), F.avg(total / F.size("anomalies")).alias("anomaly"))
         .withColumn("ten_year_anomaly", F.avg("anomaly").over(last_ten_years))
     )
 
@@ -77,15 +78,17 @@ def grid_cell_temperatures(readings: DataFrame, degrees: int = 5) -> DataFrame:
             F.sum(precision * F.col("temperature")).alias("weighted_total"),
         )
     )
+    cell = F.struct(
+        floor_to(latitude_degrees(), degrees).alias("cell_lat"),
+        floor_to(longitude_degrees(), degrees).alias("cell_lon"),
+    )
     return (
-        places.withColumn("cell_lat", floor_to(latitude_degrees(), degrees))
-        .withColumn("cell_lon", floor_to(longitude_degrees(), degrees))
-        .groupBy("cell_lat", "cell_lon", "decade")
+        places.withColumn("cell", computed_once(cell))
+        .where("cell.cell_lat IS NOT NULL AND cell.cell_lon IS NOT NULL")
+        .groupBy("cell.cell_lat", "cell.cell_lon", "decade")
         .agg(
-            F.sum(F.when(F.isnotnull("cell_lat") & F.isnotnull("cell_lon"), F.col("readings")))
-            .alias("readings"),
+            F.sum("readings").alias("readings"),
             (F.sum("total") / F.sum("readings")).alias("mean_temp"),
             F.try_divide(F.sum("weighted_total"), F.sum("weight")).alias("weighted_temp"),
         )
-        .where("readings IS NOT NULL")
     )

@@ -30,7 +30,9 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_entry_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted one-percent sample of the entries that keeps every month and country."""
-    entries = dated(read_entries(spark, data_dir)).select("src_pos", "i94res", "arrival_date", "month")
+    entries = dated(read_entries(spark, data_dir)).select(
+        "src_pos", "i94res", "arrival_date", "month"
+    )
     return stratified_sample(entries, ["month", "i94res"], "src_pos", one_in=100).drop("month")
 
 

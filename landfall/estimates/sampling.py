@@ -23,8 +23,9 @@ def stratified_sample(
     which buckets hold the winners, and only those buckets are sorted.
     """
     draw = F.xxhash64(row_id, F.lit(seed))
+    bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
     drawn = materialize(rows).withColumns(
-        {"stratum": F.struct(*strata), "draw": draw, "bucket": F.shiftright(draw, 64 - _BUCKET_BITS)}
+        {"stratum": F.struct(*strata), "draw": draw, "bucket": bucket}
     )
     quotas = (
         cumulative_histogram(drawn, ["stratum"], "bucket")

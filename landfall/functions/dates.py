@@ -46,8 +46,9 @@ def split_date(column: Column | str, prefix: str) -> dict[str, Column]:
 
 def join_date(prefix: str) -> Column:
     """The date that `split_date` took apart, or null where the parts name no day."""
-    parts = (f"{prefix}_{part}" for part in ("year", "month", "day"))
-    return iso_date(F.format_string("%04d-%02d-%02d", *parts))
+    year, month, day = (whole_number(f"{prefix}_{part}") for part in ("year", "month", "day"))
+    midnight = F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3)
+    return F.when(year.between(date.min.year, date.max.year), midnight.cast("date"))
 
 
 def stay_days(arrival: Column | str, departure: Column | str) -> Column:
@@ -73,8 +74,14 @@ def each_day(first: date, last: date) -> Column:
 
 def period_label(year: Column | str, month: Column | str) -> Column:
     """The prefix of a month's reports, such as `jan2016`."""
-    name = F.get(F.lit(list(MONTH_NAMES)), as_column(month).cast("int") - 1)
-    return F.concat(name, as_column(year).cast("string"))
+    return F.concat(_month_name(month), as_column(year).cast("string"))
+
+
+def extract_name(year: Column | str, month: Column | str) -> Column:
+    """The name of a month's extract, or null if no name stands for that month."""
+    year = as_column(year)
+    name = F.concat(F.lit("i94_"), _month_name(month), year.substr(3, 2), F.lit("_sub.parquet"))
+    return F.when(year.between(EXTRACT_CENTURY, EXTRACT_CENTURY + 99), name)
 
 
 def named_month(file_name: Column | str) -> Column:
@@ -83,3 +90,7 @@ def named_month(file_name: Column | str) -> Column:
     month = F.array_position(F.lit(list(MONTH_NAMES)), name.substr(5, 3)).cast("int")
     year = name.substr(8, 2).try_cast("int") + EXTRACT_CENTURY
     return F.when(name.rlike(_EXTRACT_NAME), month_start(year * 12 + month - 1))
+
+
+def _month_name(month: Column | str) -> Column:
+    return F.get(F.lit([None, *MONTH_NAMES]), as_column(month).cast("int"))

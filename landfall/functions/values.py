@@ -17,6 +17,14 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def computed_once(costly: Column) -> Column:
+    """A column that later filters use as it is, instead of each getting a copy of the expression.
+
+    Spark pushes filters through plain projections by inlining them, but not through a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def finite(column: Column | str) -> Column:
     """A double, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
     return F.when(F.abs(column) < math.inf, as_column(column))

@@ -60,7 +60,8 @@ def country_name_crosswalk(
 ) -> DataFrame:
     """Match each label, stripped of its decoration, to the closest climate name within one edit."""
     labels = countries.select("code", plain_country_name("country_name").alias("plain_name"))
-    climates = mean_temperatures(readings, F.ltrim(climate_name())).toDF("climate_name", "mean_temp")
+    means = mean_temperatures(readings, F.ltrim(climate_name()))
+    climates = means.withColumnRenamed("name", "climate_name")
     candidates = (
         labels.withColumn("variant", _deletion_variants("plain_name"))
         .join(climates.withColumn("variant", _deletion_variants("climate_name")), "variant")

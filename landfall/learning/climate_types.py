@@ -1,12 +1,12 @@
 """Climate types: stations grouped by the course of their year."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.stats import settled
 from landfall.learning.clustering import best_kmeans
-from landfall.model.readings import station_series
+from landfall.model.readings import station_years, yearly_mean
 from landfall.periods import MONTH_NAMES
 from landfall.schemas import DOUBLE, INT, LONG, STATION, columns
 from landfall.session import materialize
@@ -22,12 +22,8 @@ CLIMATE_TYPES = Table(
 
 
 def station_profiles(readings: DataFrame) -> DataFrame:
-    """The stations that have all twelve monthly normals, with those in the columns `jan` to `dec`."""
-    normals = [
-        F.avg(F.when(F.month("month") == number, F.col("temperature"))).alias(name)
-        for number, name in enumerate(MONTH_NAMES, 1)
-    ]
-    return station_series(readings).groupBy(*STATION).agg(*normals).dropna()
+    """The stations that have all twelve monthly normals, which are in `jan` to `dec`."""
+    return station_years(readings).groupBy(*STATION).agg(*_monthly_means()).dropna()
 
 
 def cluster_stations(warehouse: Warehouse, readings: DataFrame, clusters: int = 6) -> DataFrame:
@@ -40,9 +36,10 @@ def cluster_stations(warehouse: Warehouse, readings: DataFrame, clusters: int =
     else:
         clustered = best_kmeans(profiles, clusters).transform(profiles)
 
-    types = clustered.groupBy("cluster").agg(
-        F.count("*").alias("stations"), *(F.avg(name).alias(name) for name in MONTH_NAMES)
-    )
+    types = clustered.groupBy("cluster").agg(F.count("*").alias("stations"), *_monthly_means())
     warehouse.overwrite(CLIMATE_TYPES, types)
-    mean_temp = sum(map(F.col, MONTH_NAMES)) / len(MONTH_NAMES)
-    return clustered.select(*STATION, mean_temp.alias("mean_temp"), "cluster")
+    return clustered.select(*STATION, yearly_mean().alias("mean_temp"), "cluster")
+
+
+def _monthly_means() -> list[Column]:
+    return [F.avg(name).alias(name) for name in MONTH_NAMES]

@@ -62,9 +62,9 @@ def score(rows: DataFrame, model_path: str) -> DataFrame:
 
 def impute_destination_state(entries: DataFrame, states: DataFrame, model_path: str) -> DataFrame:
     """Train a model into the new folder `model_path`, and score all entries that it did not see."""
-    real = states.where(F.col("code") != OTHER_STATES).select("code", "code").toDF("i94addr", "known")
+    real = states.where(F.col("code") != OTHER_STATES).selectExpr("code AS i94addr", "code")
     training, rest = split_for_training(
-        join_lookup(entries, real, ["i94addr"]), F.col("known"), FEATURES
+        join_lookup(entries, real, ["i94addr"]), F.col("code"), FEATURES
     )
     train(training, model_path)
     scored = score(rest, model_path)

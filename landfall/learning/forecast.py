@@ -48,7 +48,7 @@ def forecast_daily_arrivals(
             "state_code",
             "day",
             F.zeroifnull("actual").alias("actual"),
-            F.zeroifnull(forecast).alias("forecast"),
+            F.zeroifnull(F.round(forecast, 6)).alias("forecast"),
         )
     )
 
@@ -71,9 +71,8 @@ def _national_level(history: DataFrame, horizon: Column) -> DataFrame:
         .agg((F.sum("actual") / 7).alias("year_before"))
     )
     level = F.coalesce(F.col("growth") * F.col("year_before"), "recent_level")
-    return (
-        trend.select("*", horizon).join(same_week, "day", "left").select("day", level.alias("level"))
-    )
+    days = trend.select("*", horizon).join(same_week, "day", "left")
+    return days.select("day", level.alias("level"))
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:

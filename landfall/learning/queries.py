@@ -4,7 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.learning import climate_types, destination, forecast, segments, stay_length, trip_reason
+from landfall.learning import (
+    climate_types,
+    destination,
+    forecast,
+    segments,
+    stay_length,
+    trip_reason,
+)
 from landfall.model.entries import read_entries
 from landfall.model.readings import read_readings
 from landfall.session import scratch_folder

@@ -23,6 +23,9 @@ from landfall.operators.ranking import dedup_keep_first
 from landfall.schemas import FACT, NUMERIC_CODES
 from landfall.sources.inputs import read_input
 
+# Stands in for an admission number that was not recorded, and so identifies nobody.
+PLACEHOLDER_ADMISSION = 99_999_999_999
+
 
 def batch_columns(records: DataFrame) -> list[str]:
     """The columns that tell the batches of `records` apart."""

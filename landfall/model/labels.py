@@ -16,7 +16,9 @@ def keyed_by(code_list: DataFrame, column: str) -> DataFrame:
     return code_list.withColumnRenamed("code", column)
 
 
-def with_label(totals: DataFrame, column: str, code_list: DataFrame, how: str = "left") -> DataFrame:
+def with_label(
+    totals: DataFrame, column: str, code_list: DataFrame, how: str = "left"
+) -> DataFrame:
     """Add the label of the code in `column`. With `how="inner"`, unlisted codes drop out."""
     return totals.join(keyed_by(code_list, column), column, how)
 

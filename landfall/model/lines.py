@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import plain_decimal
+from landfall.functions.values import computed_once
 from landfall.operators.joins import join_lookup
 from landfall.schemas import TEMPERATURES
 from landfall.session import materialize
@@ -29,14 +30,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Empty fields are null. Dates and coordinates are not checked. This works on streams too.
     """
-    texts = lines.withColumn("fields", F.split("line_text", ",")).withColumns(
-        {
-            name: F.nullif(F.get("fields", place), F.lit(""))
-            for place, name in enumerate(TEMPERATURES.names)
-        }
-    )
-    numbers = {name: plain_decimal(name) for name in _NUMBERS}
+    texts = {name: F.get("fields", place) for place, name in enumerate(TEMPERATURES.names)}
+    numbers = F.struct(*(plain_decimal(texts[name]).alias(name) for name in _NUMBERS))
+    values = {
+        name: F.col("numbers")[name] if name in _NUMBERS else F.nullif(text, F.lit(""))
+        for name, text in texts.items()
+    }
     defect = F.when(F.size("fields") != len(TEMPERATURES), WRONG_FIELD_COUNT)
-    for name, number in numbers.items():
-        defect = defect.when(F.col(name).isNotNull() & number.isNull(), BAD_NUMBER)
-    return texts.withColumn("defect", defect).withColumns(numbers).drop("fields")
+    for name in _NUMBERS:
+        defect = defect.when((texts[name] != "") & values[name].isNull(), BAD_NUMBER)
+    return (
+        lines.withColumn("fields", computed_once(F.split("line_text", ",")))
+        .withColumn("numbers", computed_once(numbers))
+        .withColumns({**values, "defect": defect})
+        .drop("fields", "numbers")
+    )

@@ -1,14 +1,16 @@
-"""From the temperature history to readings and to the monthly series of stations.
+"""From the temperature history to readings and to the series of stations.
 
-A *station* is one exact city, country, latitude and longitude. Its series has one row per month,
-so the calendar bounds a window over a station, however many readings the station sends.
+A *station* is one exact city, country, latitude and longitude. Its series is kept as one row per
+year with a column per month. That shuffles a twelfth of the rows that monthly values would, and
+the calendar bounds any window over a station, however many readings the station sends.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import iso_date, month_index
+from landfall.functions.dates import iso_date, month_start
 from landfall.functions.values import finite
+from landfall.periods import MONTH_NAMES
 from landfall.schemas import STATION
 from landfall.sources.inputs import read_input
 
@@ -28,27 +30,54 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_readings(read_input(spark, data_dir, "city_temperatures"))
 
 
-def reported_months(readings: DataFrame) -> DataFrame:
-    """One row per station and `month` with a dated row, and that month's mean `temperature`.
+def station_years(readings: DataFrame) -> DataFrame:
+    """One row per station and `year`, with each month's mean temperature in `jan` to `dec`.
 
-    `month_no` is the month as a running number. The temperature is null for a blank month.
+    `reported` has a bit for each month with a dated row, whether or not that had a temperature.
     """
+    means = [
+        F.expr(f"avg(if(calendar_month = {place}, temperature, NULL)) AS `{name}`")
+        for place, name in enumerate(MONTH_NAMES)
+    ]
     return (
         readings.dropna(subset=[*STATION, "date"])
-        .groupBy(*STATION, F.trunc("date", "month").alias("month"))
-        .agg(F.avg("temperature").alias("temperature"))
-        .withColumn("month_no", month_index("month"))
+        .withColumn("calendar_month", F.month("date") - 1)
+        .groupBy(*STATION, F.year("date").alias("year"))
+        .agg(*means, F.expr("bit_or(shiftleft(1, calendar_month)) AS reported"))
     )
 
 
-def station_series(readings: DataFrame) -> DataFrame:
-    """The reported months that have a temperature."""
-    return reported_months(readings.where("temperature IS NOT NULL"))
+def yearly_mean() -> Column:
+    """The mean of the columns `jan` to `dec`, or null if one of them is."""
+    return sum(map(F.col, MONTH_NAMES)) / len(MONTH_NAMES)
+
+
+def with_normals(years: DataFrame) -> DataFrame:
+    """Add the station's twelve `normals`: its mean of each calendar month over all its years."""
+    station = Window.partitionBy(*STATION)
+    return years.withColumn("normals", F.array(*(F.avg(m).over(station) for m in MONTH_NAMES)))
 
 
-def with_anomalies(series: DataFrame) -> DataFrame:
-    """Add the station's `normal` for the calendar month, and the month's `anomaly` from it."""
-    normal = F.avg("temperature").over(Window.partitionBy(*STATION, F.month("month")))
-    return series.withColumn("normal", normal).withColumn(
-        "anomaly", F.col("temperature") - F.col("normal")
+def reported_months(years: DataFrame) -> DataFrame:
+    """One row per reported `month`, whose `temperature` is null if the month was left blank.
+
+    `month_no` is the month as a running number, and `calendar_month` counts from 0.
+    """
+    each_month = F.posexplode(F.array(*MONTH_NAMES)).alias("calendar_month", "temperature")
+    return (
+        years.select("*", each_month)
+        .where("bit_get(reported, calendar_month) = 1")
+        .withColumn("month_no", F.col("year") * 12 + F.col("calendar_month"))
+        .withColumn("month", month_start("month_no"))
+        .drop(*MONTH_NAMES, "reported")
     )
+
+
+def measured_months(years: DataFrame) -> DataFrame:
+    """The reported months that have a temperature."""
+    return reported_months(years).dropna(subset="temperature")
+
+
+def by_station(years: DataFrame) -> DataFrame:
+    """Bring each station's years together, so that windows over its months need no shuffle."""
+    return years.repartition(*STATION)

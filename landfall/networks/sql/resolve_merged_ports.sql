@@ -1,7 +1,8 @@
 WITH RECURSIVE ports AS (
     SELECT
         code,
-        CASE WHEN port_name LIKE 'Merged (%)%' THEN split_part(port_name[9:], ')', 1) END AS successor
+        CASE WHEN port_name LIKE 'Merged (%)%'
+            THEN split_part(port_name[9:], ')', 1) END AS successor
     FROM port_codes
 ),
 walk (code, reached, hops) AS (
@@ -23,7 +24,9 @@ ends AS (
         END AS status,
         status IN ('current', 'resolved') AS found,
         (SELECT count(*) FROM entries WHERE i94port = w.code) AS entries
-    FROM (SELECT code, arg_max(reached, hops) AS reached, max(hops) AS hops FROM walk GROUP BY code) AS w
+    FROM (
+        SELECT code, arg_max(reached, hops) AS reached, max(hops) AS hops FROM walk GROUP BY code
+    ) AS w
     LEFT JOIN ports AS p ON p.code = w.reached
 )
 SELECT

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.values import null_invalid_traveller
+from landfall.model.entries import PLACEHOLDER_ADMISSION
 from landfall.operators.components import connected_components
 from landfall.operators.joins import join_lookup
 from landfall.session import materialize
 
-# Stands in for an admission number that was not recorded, so it links nothing.
-PLACEHOLDER_ADMISSION = 99_999_999_999
-
 
 def link_travellers(entries: DataFrame) -> DataFrame:
     """Give each entry its traveller's first position, `traveller_pos`, and number of `visits`.

@@ -27,13 +27,19 @@ def join_lookup(
 ) -> DataFrame:
     """Join many `rows` to a `lookup` with few rows per key, however skewed the rows are.
 
-    The lookup is measured first, and broadcast only if it fits the session's
-    `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, with the hot keys
-    spread over many tasks. Either side may be read twice, so pass stored or materialized frames.
+    The lookup is broadcast if it is measured to fit. Otherwise both sides are shuffled, with the
+    hot keys spread out. Either side may be read twice, so costly ones should be materialized.
     """
-    if _size_in_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured uncompressed, fit `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = _broadcast_limit(rows.sparkSession)
+    width = sum(_width(F.col(field.name), field.dataType) for field in rows.schema)
+    return limit >= 0 and (rows.agg(F.sum(width)).first()[0] or 0) <= limit
 
 
 def join_as_of(probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -50,7 +56,7 @@ def join_as_of(probes: DataFrame, versions: DataFrame, keys: Sequence[str], time
     return timeline.withColumn("as_of", latest).where("is_probe").drop("is_probe")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle a hot key's rows into many lanes, and copy its lookup rows into each lane.
 
     A row's lane follows from its input partition. That parts even identical rows, and a task
@@ -59,7 +65,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     fingerprint = F.xxhash64(*keys)
     hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = fingerprint.isin(hot)
-    lanes = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_LANES)
+    lanes = lane_count(rows.sparkSession)
 
     lane = F.when(is_hot, F.spark_partition_id() % lanes).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
@@ -68,13 +74,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return rows.withColumn("lane", lane).join(copies, [*keys, "lane"], how).drop("lane")
 
 
-def _type_of(rows: DataFrame, name: str) -> str:
-    return rows.schema[name].dataType.simpleString()
+def lane_count(spark: SparkSession) -> int:
+    """Over how many lanes a hot key is spread."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_LANES)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    width = sum(_width(F.col(field.name), field.dataType) for field in rows.schema)
-    return rows.agg(F.sum(width)).first()[0] or 0
+def _type_of(rows: DataFrame, name: str) -> str:
+    return rows.schema[name].dataType.simpleString()
 
 
 def _width(value: Column, kind: T.DataType) -> Column:

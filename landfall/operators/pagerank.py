@@ -5,6 +5,8 @@ nodes. That leaves the ranks as they are, and it frees the steps from needing a
 that each is one join and one aggregation and several fit into a single Spark job.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     """The `score` of each `node`, from links with a `source`, a `target` and a positive `weight`.
 
     Jumps, and nodes without outgoing links, spread evenly over all nodes. Scores add up to 1.
-    Iteration ends when a job's steps change them by less than `tolerance` in total.
+    Iteration ends when the changes still to come add up to less than `tolerance`.
     """
     if not 0 < damping < 1:
         raise ValueError("The damping factor must lie between 0 and 1.")
@@ -35,16 +37,19 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
 
     moves = materialize(_moves(links, nodes, node_count, damping).hint("rebalance", "id"))
     scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
-    change = float("inf")
-    while change >= tolerance:
-        previous = scores
+    change, error = 0.0, math.inf
+    while error > tolerance:
+        previous, previous_change = scores, change
         for _ in range(_STEPS_PER_JOB):
             scores = _step(scores, moves)
         scores = materialize(scores)
         change = _distance(previous, scores)
+        # Changes shrink geometrically, at worst by the damping factor per step.
+        ratio = min(change / previous_change if previous_change else 1, damping**_STEPS_PER_JOB)
+        error = change * ratio / (1 - ratio)
 
-    ranked = nodes.join(scores, "id")
-    return ranked.select("node", (F.col("score") / ranked.agg(F.sum("score")).scalar()).alias("score"))
+    total = scores.where(F.col("id") != _HUB).agg(F.sum("score")).scalar()
+    return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))
 
 
 def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
@@ -65,8 +70,10 @@ def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float)
 
 
 def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    # The scores leave one step partitioned as the next needs them, so a shuffled join is free.
+    joined = moves.join(scores.hint("shuffle_hash"), "id")
     passed_on = F.sum(F.col("score") * F.col("chance"))
-    return moves.join(scores, "id").groupBy("next_id").agg(passed_on).toDF("id", "score")
+    return joined.groupBy("next_id").agg(passed_on).toDF("id", "score")
 
 
 def _distance(before: DataFrame, after: DataFrame) -> float:

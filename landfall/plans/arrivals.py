@@ -40,9 +40,10 @@ def stage_arrivals(
     try:
         entries = decode_records(firsts)
         verdicts = materialize(judge_batches(records, entries))
-        staged, _ = run_together(
+        staged = _latest_sound(verdicts, loaded or {})
+        run_together(
             warehouse.spark,
-            lambda: _write_staged(warehouse, entries, _latest_sound(verdicts, loaded or {})),
+            lambda: _write_staged(warehouse, entries, staged),
             lambda: _record_refusals(warehouse, verdicts),
         )
     finally:
@@ -94,17 +95,19 @@ def _recency(delivery_no: int | None) -> float:
     return float("-inf") if delivery_no is None else delivery_no
 
 
-def _write_staged(warehouse: Warehouse, entries: DataFrame, chosen: Deliveries) -> Deliveries:
-    if chosen:
-        batch = F.concat_ws("/", F.ifnull(F.col("delivery_no").cast("string"), F.lit("")), "extract_file")
-        wanted = [f"{'' if no is None else no}/{month.extract_file}" for month, no in chosen.items()]
-        rows = to_fact(entries.where(batch.isin(wanted)), "extract_file")
-        if len(chosen) > 1:
-            rows = cluster_for_write(rows, ["extract_file"])
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            _staging_folder(warehouse), mode="overwrite", partitionBy="extract_file"
-        )
-    return chosen
+def _write_staged(warehouse: Warehouse, entries: DataFrame, chosen: Deliveries) -> None:
+    if not chosen:
+        return
+    names, numbers = [month.extract_file for month in chosen], list(chosen.values())
+    chosen_number = F.map_from_arrays(F.lit(names), F.lit(numbers))[F.col("extract_file")]
+    is_chosen = named_for(chosen) & F.col("delivery_no").eqNullSafe(chosen_number)
+
+    rows = to_fact(entries.where(is_chosen), "extract_file")
+    if len(chosen) > 1:
+        rows = cluster_for_write(rows, ["extract_file"])
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+        _staging_folder(warehouse), mode="overwrite", partitionBy="extract_file"
+    )
 
 
 def _record_refusals(warehouse: Warehouse, verdicts: DataFrame) -> None:

@@ -14,12 +14,12 @@ from landfall.functions.dates import named_month
 from landfall.operators.ranking import dedup_keep_first
 from landfall.periods import Month
 from landfall.plans.arrivals import load_entries, named_for, of_months, stage_arrivals
-from landfall.plans.monthly import load_shared_tables, require_core_tables
+from landfall.plans.monthly import load_shared_tables, require_rows
 from landfall.reports.publishing import STATE_TRIP_REASONS, publish_months
 from landfall.schemas import INT, PERIOD, TEXT, columns
 from landfall.session import run_together
 from landfall.sources.inputs import read_input
-from landfall.sources.tables import IMMIGRATION, US_ENTRIES, create_tables
+from landfall.sources.tables import IMMIGRATION, SHARED_TABLES, US_ENTRIES, create_tables
 from landfall.sources.warehouse import Table, Warehouse
 
 # The states of an extract, in the order in which a run can reach them.
@@ -63,6 +63,8 @@ def backfill(
     progress |= dict.fromkeys(staged, STAGED)
 
     pending = sorted(month for month, status in progress.items() if status in (STAGED, LOADED))
+    if not pending:
+        require_rows(warehouse, SHARED_TABLES)
     for start in range(0, len(pending), months_per_wave):
         wave = pending[start : start + months_per_wave]
         unloaded = [month for month in wave if progress[month] == STAGED]
@@ -71,7 +73,7 @@ def backfill(
         if after_load:
             after_load(wave, pending[start + months_per_wave :])
         if start == 0:
-            require_core_tables(warehouse)
+            require_rows(warehouse)
         publish_months(warehouse, wave)
         run.log(wave, PUBLISHED)
     return pending
@@ -85,7 +87,7 @@ def latest_statuses(warehouse: Warehouse) -> DataFrame:
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
-    """Each extract's status beside what is stored for its month: fact rows and reported arrivals."""
+    """Each extract's status beside the fact rows and reported arrivals stored for its month."""
     month = named_month("extract_file")
     fact = warehouse.read(US_ENTRIES).groupBy(*PERIOD).agg(F.count("*").alias("fact_rows"))
     reported = (
@@ -116,8 +118,8 @@ class _Run:
         self.number = (warehouse.read(BACKFILL_LOG).agg(F.max("run_no")).first()[0] or 0) + 1
 
     def earlier_progress(self) -> dict[Month, str]:
-        named = latest_statuses(self.warehouse).select(named_month("extract_file"), "status")
-        return {Month.of(first_day): status for first_day, status in named.toDF("month", "status").dropna().collect()}
+        statuses = latest_statuses(self.warehouse).withColumn("month", named_month("extract_file"))
+        return {Month.of(row.month): row.status for row in statuses.dropna().collect()}
 
     def stage(self, records: DataFrame, skip_logged: bool) -> list[Month]:
         staged = list(stage_arrivals(self.warehouse, records))

@@ -38,8 +38,8 @@ def load_dimensions(
     write = warehouse.append if append else warehouse.overwrite
 
     def load(name: str) -> None:
-        table = DIMENSIONS[name]
-        write(table, scan_dimension_csv(warehouse.spark, staged_path(warehouse, name), table.schema))
+        table, path = DIMENSIONS[name], staged_path(warehouse, name)
+        write(table, scan_dimension_csv(warehouse.spark, path, table.schema))
 
     run_together(warehouse.spark, *(partial(load, name) for name in names))
 

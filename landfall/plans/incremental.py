@@ -27,6 +27,8 @@ DAILY_RUNS = Table(
 # One row per admission number: the entry of the most recent batch that holds it.
 ADMISSIONS = Table(IMMIGRATION, "admissions", columns(FACT, delivery_no=INT, src_pos=LONG), PERIOD)
 
+_LISTED_EXTRACTS = 1000
+
 
 def merge_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge records into `RUNNING_ENTRIES`. One that is earlier in its file displaces a stored one.
@@ -36,7 +38,7 @@ def merge_records(warehouse: Warehouse, records: DataFrame) -> None:
     offers = to_fact(to_entries(records), *RECORD_ORIGIN.names)
     earliness = F.bitwise_not("src_pos")
     keys = ["admnum", "extract_file"]
-    upsert(warehouse, RUNNING_ENTRIES, offers, keys, earliness, prune_by="extract_file")
+    upsert(warehouse, RUNNING_ENTRIES, offers, keys, earliness, rivals=_same_extracts(records))
 
 
 def load_day(warehouse: Warehouse, records: DataFrame, run_date: date) -> None:
@@ -51,7 +53,9 @@ def load_day(warehouse: Warehouse, records: DataFrame, run_date: date) -> None:
     merge_records(warehouse, records.where(_filed_between(loaded_through, run_date)))
 
     sizes = warehouse.read(RUNNING_ENTRIES).groupBy(*PERIOD).agg(F.count("*").alias("entries"))
-    run = sizes.agg(F.lit(run_date).alias("run_date"), F.collect_list(F.struct("*")).alias("months"))
+    run = sizes.agg(
+        F.lit(run_date).alias("run_date"), F.collect_list(F.struct("*")).alias("months")
+    )
     warehouse.append(DAILY_RUNS, run)
 
 
@@ -72,6 +76,12 @@ def upsert_admissions(warehouse: Warehouse, records: DataFrame) -> None:
     upsert(warehouse, ADMISSIONS, offers, ["admnum"], recency)
 
 
+def _same_extracts(records: DataFrame) -> Column | None:
+    """A filter for the extracts that `records` belong to, if they are few enough to list."""
+    names = [row[0] for row in records.select("extract_file").distinct().take(_LISTED_EXTRACTS)]
+    return F.col("extract_file").isin(names) if len(names) < _LISTED_EXTRACTS else None
+
+
 def _filed_between(after: date | None, through: date) -> Column:
     # Valid filing dates sort like their text, and a test on the text reaches the Parquet scan.
     text = F.col("dtadfile")

@@ -1,5 +1,6 @@
 """The monthly run: from one extract to checked tables and four published reports."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -7,12 +8,12 @@ from landfall.periods import Month
 from landfall.plans.arrivals import REFUSED_BATCHES, load_entries, of_months, stage_arrivals
 from landfall.plans.dimensions import reload_code_lists
 from landfall.plans.temperatures import load_temperatures, rebuild_summary, stage_temperatures
-from landfall.quality.checks import QualityError, check_non_empty, enforce
+from landfall.quality.checks import QualityError
 from landfall.reports.publishing import publish_months
 from landfall.session import run_together
 from landfall.sources.inputs import read_code_lists, read_input
 from landfall.sources.tables import CORE_TABLES, create_tables
-from landfall.sources.warehouse import Warehouse
+from landfall.sources.warehouse import Table, Warehouse
 
 
 def refresh_month(warehouse: Warehouse, input_dir: str, run_date: date) -> None:
@@ -28,7 +29,7 @@ def refresh_month(warehouse: Warehouse, input_dir: str, run_date: date) -> None:
         partial(_load_month, warehouse, input_dir, month),
         partial(load_shared_tables, warehouse, input_dir),
     )
-    require_core_tables(warehouse)
+    require_rows(warehouse)
     publish_months(warehouse, [month])
 
 
@@ -47,9 +48,15 @@ def load_shared_tables(warehouse: Warehouse, input_dir: str) -> None:
     run_together(spark, load_climate, load_code_lists)
 
 
-def require_core_tables(warehouse: Warehouse) -> None:
-    """The gate before publishing: raise a `QualityError` that names every empty core table."""
-    enforce(check_non_empty({name: warehouse.read(table) for name, table in CORE_TABLES.items()}))
+def require_rows(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES.values()) -> None:
+    """The gate before publishing: raise a `QualityError` that names every empty table."""
+
+    def if_empty(table: Table) -> str | None:
+        return table.name if warehouse.read(table).isEmpty() else None
+
+    found = run_together(warehouse.spark, *(partial(if_empty, table) for table in tables))
+    if empty := [name for name in found if name]:
+        raise QualityError(f"These tables are empty: {', '.join(empty)}.")
 
 
 def _load_month(warehouse: Warehouse, input_dir: str, month: Month) -> None:

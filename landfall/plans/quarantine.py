@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import named_month
-from landfall.functions.values import admission_number
+from landfall.functions.values import admission_number, computed_once
 from landfall.model.entries import decode_records, drop_invalid_keys, to_fact
 from landfall.operators.joins import join_lookup
-from landfall.quality.batches import declares_month_of, lacks_required_field
+from landfall.quality.batches import has_stray_date, is_misnamed, lacks_required_field
 from landfall.schemas import FACT, LONG, PERIOD, RAW_ARRIVALS, TEXT, columns
 from landfall.session import materialize, run_together
 from landfall.sources.tables import IMMIGRATION
@@ -39,12 +38,12 @@ def judge_records(records: DataFrame) -> DataFrame:
         F.when(lacks_required_field(), "missing_field")
         .when(F.col("admnum") == 0, "zero_key")
         .when(F.col("first_pos") < F.col("src_pos"), "repeat")
-        .when(~declares_month_of(named_month("extract_file")), "wrong_period")
-        .when(~declares_month_of("arrival_date"), "bad_arrival_date")
+        .when(is_misnamed(), "wrong_period")
+        .when(has_stray_date(), "bad_arrival_date")
     )
     return (
         decode_records(join_lookup(keyed, materialize(repeated), key))
-        .withColumn("reason", reason)
+        .withColumn("reason", computed_once(reason))
         .withColumn("first_pos", F.when(F.col("reason") == "repeat", F.col("first_pos")))
     )
 

@@ -7,7 +7,7 @@ loading it cannot overwrite another month.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import named_month
+from landfall.functions.dates import extract_name, named_month
 from landfall.functions.stats import total_if
 from landfall.functions.values import admission_number, whole_number
 from landfall.model.entries import batch_columns
@@ -28,10 +28,14 @@ def lacks_required_field() -> Column:
     return F.greatest(*(field.isNull() for field in required))
 
 
-def declares_month_of(day: Column | str) -> Column:
-    """True if a decoded record's declared period holds `day`. Never null."""
-    same = (F.col("i94yr") == F.year(day)) & (F.col("i94mon") == F.month(day))
-    return F.coalesce(same, F.lit(False))
+def is_misnamed() -> Column:
+    """True for a decoded record whose declared period is not the one in its extract's name."""
+    return ~F.col("extract_file").eqNullSafe(extract_name("i94yr", "i94mon"))
+
+
+def has_stray_date() -> Column:
+    """True for a decoded record that is not known to arrive in its declared period."""
+    return F.expr("(i94yr = arrival_year AND i94mon = arrival_month) IS NOT TRUE")
 
 
 def measure_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
@@ -43,10 +47,9 @@ def measure_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
     batch = batch_columns(records)
     periods = entries.groupBy(*batch, "i94yr", "i94mon").agg(
         F.count("*").alias("entries"),
-        F.count_if(~declares_month_of("arrival_date")).alias("stray_dates"),
+        F.count_if(has_stray_date()).alias("stray_dates"),
     )
     incomplete = records.groupBy(*batch).agg(F.count_if(lacks_required_field()).alias("lacking"))
-    misnamed = ~declares_month_of(named_month("extract_file"))
     return (
         periods.unionByName(incomplete, allowMissingColumns=True)
         .fillna(0, ["entries", "stray_dates", "lacking"])
@@ -56,35 +59,26 @@ def measure_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
             F.count_distinct("i94yr").alias("distinct_years"),
             F.count_distinct("i94mon").alias("distinct_months"),
             F.sum("stray_dates").alias("date_mismatches"),
-            total_if(misnamed, "entries").alias("name_mismatches"),
+            total_if(is_misnamed(), "entries").alias("name_mismatches"),
         )
     )
 
 
 def check_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
     """Five rows per batch, with `check_name`, `observed` and `passed`, ready for `enforce`."""
-    return measure_batches(records, entries).select(*batch_columns(records), F.inline(_results()))
+    expected = F.map_from_arrays(F.lit(list(EXPECTED)), F.lit(list(EXPECTED.values())))
+    return (
+        measure_batches(records, entries)
+        .unpivot(batch_columns(records), list(EXPECTED), "check_name", "observed")
+        .withColumn("passed", F.col("observed") == expected[F.col("check_name")])
+    )
 
 
 def judge_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per batch: the `month` it is named for, `sound`, and its `failed_checks`."""
-    failed = F.filter(_results(), lambda result: ~result.passed)["check_name"]
-    return measure_batches(records, entries).select(
-        *batch_columns(records),
-        named_month("extract_file").alias("month"),
-        (F.size(failed) == 0).alias("sound"),
-        F.array_join(failed, ",").alias("failed_checks"),
-    )
-
-
-def _results() -> Column:
-    return F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("check_name"),
-                F.col(name).alias("observed"),
-                (F.col(name) == expected).alias("passed"),
-            )
-            for name, expected in EXPECTED.items()
-        )
+    failed = [F.when(F.col(name) != expected, name) for name, expected in EXPECTED.items()]
+    return (
+        measure_batches(records, entries)
+        .select(*batch_columns(records), F.concat_ws(",", *failed).alias("failed_checks"))
+        .withColumns({"sound": F.col("failed_checks") == "", "month": named_month("extract_file")})
     )

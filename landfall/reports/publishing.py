@@ -83,7 +83,7 @@ def publish_report(
         outdated &= set(months)
     if outdated:
         rows = materialize(rows)
-        outdated -= {tuple(row) for row in rows.select(*PERIOD).distinct().collect()}
+        outdated -= table.partitions_of(rows)
     warehouse.overwrite(table, rows)
     warehouse.clear(table, outdated)
 

@@ -6,12 +6,15 @@ Both have one header line, and both bind columns by position rather than by the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.schemas import TEMPERATURES
+from landfall.schemas import TEMPERATURES, TEXT, columns
 
-# Spark would otherwise trim spaces on writing and escape quotes with a backslash.
+_CODE_FILE = columns(code=TEXT, name=TEXT)
+
+# Spark would otherwise trim spaces, escape quotes with a backslash and lose NUL characters.
 _VERBATIM = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,13 +22,13 @@ _VERBATIM = {
 
 def write_dimension_csv(code_list: DataFrame, path: str) -> None:
     """Replace `path` with a code list under the header `code;name`."""
-    code_list.toDF("code", "name").write.csv(path, mode="overwrite", sep=";", **_VERBATIM)
+    code_list.toDF(*_CODE_FILE.names).write.csv(path, mode="overwrite", sep=";", **_VERBATIM)
 
 
 def scan_dimension_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a code list. Lists hold no nulls, so an empty field is empty text."""
-    rows = spark.read.csv(path, schema, sep=";", multiLine=True, mode="FAILFAST", **_VERBATIM)
-    return rows.fillna("")
+    rows = spark.read.csv(path, _CODE_FILE, sep=";", multiLine=True, mode="FAILFAST", **_VERBATIM)
+    return rows.fillna("").toDF(*schema.names)
 
 
 def write_temperature_csv(temperatures: DataFrame, path: str) -> None:

@@ -4,27 +4,27 @@ Spark swaps rewritten partitions in when the whole write has succeeded, so a los
 leaves the table as it was, and every update here can be repeated.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import fits_broadcast, salted_join
 from landfall.session import materialize
-from landfall.sources.warehouse import Partition, Table, Warehouse, cluster_for_write
-
-# With more values than this, a scan is not pruned and reads the whole table instead.
-_MAX_PRUNING_VALUES = 1000
+from landfall.sources.warehouse import Table, Warehouse, cluster_for_write
 
 
 def replace_rows(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Put `rows` in place of all stored rows with their keys. Null keys equal each other.
 
-    A key must always lie in the same partition. Use `upsert` where rows can move.
+    A key may have any number of stored rows, but must always lie in the same partition. Use
+    `upsert` where rows can move.
     """
-    rows = materialize(rows)
-    receiving = {tuple(row) for row in rows.select(*table.partition_by).distinct().collect()}
-    _rewrite(warehouse, table, rows, keys, receiving, vacated=set())
+    rows = materialize(rows.selectExpr(*table.schema.names))
+    if receiving := table.partitions_of(rows):
+        key = F.struct(*keys).alias("key")
+        stored = warehouse.read(table).where(table.within(receiving)).select("*", key)
+        _write(warehouse, table, rows, kept=_without(table, stored, rows.select(key)))
 
 
 def upsert(
@@ -33,55 +33,52 @@ def upsert(
     offers: DataFrame,
     keys: Sequence[str],
     rank: Column,
-    prune_by: str | None = None,
+    rivals: Column | None = None,
 ) -> None:
     """Insert offers with a new key, and let the others replace a stored row of lower `rank`.
 
-    The table and the offers hold one row per key. `prune_by` names a key column in which the
-    offers have few values, which lets the search for stored rows skip most files.
+    The table and the offers hold one row per key, and keys are not null. `rivals` is a filter that
+    all stored rows with an offered key pass, which lets the search for them skip files.
     """
     if not warehouse.partitions(table):
-        warehouse.overwrite(table, cluster_for_write(offers, table.partition_by))
+        _write(warehouse, table, offers)
         return
 
-    stored, offers = warehouse.read(table), offers.selectExpr(*table.schema.names)
-    if prune_by:
-        offers = materialize(offers)
-        values = offers.select(prune_by).distinct().take(_MAX_PRUNING_VALUES + 1)
-        if len(values) <= _MAX_PRUNING_VALUES:
-            stored = stored.where(F.col(prune_by).isin([row[0] for row in values]))
-
-    partition = F.struct(*table.partition_by)
-    held = stored.select(*keys, rank.alias("held_rank"), partition.alias("held_in"))
-    wins = F.col("held_in").isNull() | (rank > F.col("held_rank"))
-    winners = materialize(offers.join(held, list(keys), "left").where(wins))
-
+    stored, partition = warehouse.read(table), F.struct(*table.partition_by)
+    held = (stored if rivals is None else stored.where(rivals)).select(
+        *keys, rank.alias("held_rank"), partition.alias("held_in")
+    )
+    winners = materialize(
+        offers.selectExpr(*table.schema.names)
+        .join(held, list(keys), "left")
+        .where(F.col("held_in").isNull() | (rank > F.col("held_rank")))
+    )
     moves = winners.select(partition.alias("goes_to"), "held_in").distinct().collect()
+    if not moves:
+        return
+
     receiving = {tuple(move.goes_to) for move in moves}
     vacated = {tuple(move.held_in) for move in moves if move.held_in} - receiving
-    _rewrite(warehouse, table, winners, keys, receiving, vacated)
+    replaced = winners.where("held_in IS NOT NULL").select(*keys)
+    kept = _without(table, stored.where(table.within(receiving | vacated)), replaced)
+    emptied = vacated and vacated - table.partitions_of(kept.where(table.within(vacated)))
 
+    _write(warehouse, table, winners, kept)
+    warehouse.clear(table, emptied)
 
-def _rewrite(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    keys: Iterable[str],
-    receiving: set[Partition],
-    vacated: set[Partition],
-) -> None:
-    """Rewrite the partitions that receive rows, and the `vacated` ones that only lose some."""
-    if not receiving:
-        return
-    key = F.struct(*keys).alias("key")
-    stored = warehouse.read(table).where(table.within(receiving | vacated)).select("*", key)
-    kept = join_lookup(stored, rows.select(key), ["key"], "left_anti").drop("key")
 
-    emptied = set(vacated)
-    if vacated:
-        remaining = kept.where(table.within(vacated)).select(*table.partition_by).distinct()
-        emptied -= {tuple(row) for row in remaining.collect()}
+def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows with other keys, ready to write. Few keys let them stay where they are."""
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), keys.columns, "left_anti")
+    others = salted_join(stored, keys, keys.columns, "left_anti").select(*table.schema.names)
+    return cluster_for_write(others, table.partition_by)
 
-    merged = kept.unionByName(rows.selectExpr(*table.schema.names))
-    warehouse.overwrite(table, cluster_for_write(merged, table.partition_by))
-    warehouse.clear(table, emptied)
+
+def _write(
+    warehouse: Warehouse, table: Table, new: DataFrame, kept: DataFrame | None = None
+) -> None:
+    rows = cluster_for_write(new.selectExpr(*table.schema.names), table.partition_by)
+    if kept is not None:
+        rows = kept.selectExpr(*table.schema.names).unionByName(rows)
+    warehouse.overwrite(table, rows)

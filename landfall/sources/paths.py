@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, path = _resolve(spark, location)

@@ -15,11 +15,9 @@ TEMP_SUMMARY = Table(
     TEMPERATURE, "temp_summary", columns(country_name=TEXT, mean_temp=DOUBLE, stddev_temp=DOUBLE)
 )
 
-# The seven base tables and the summary: all that the monthly reports are made from.
-CORE_TABLES = {
-    table.name: table
-    for table in (US_ENTRIES, *DIMENSIONS.values(), FULL_TEMPERATURE_DATA, TEMP_SUMMARY)
-}
+# The tables that all months share, and those with the fact: all that the reports are made from.
+SHARED_TABLES = (*DIMENSIONS.values(), FULL_TEMPERATURE_DATA, TEMP_SUMMARY)
+CORE_TABLES = {table.name: table for table in (US_ENTRIES, *SHARED_TABLES)}
 
 
 def create_tables(warehouse: Warehouse) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.session import scratch_folder
-from landfall.sources.paths import exists, qualified
+from landfall.sources.paths import exists, make_folder, qualified
 
 Partition = tuple[int, ...]
 
@@ -41,6 +41,10 @@ class Table:
         wanted = ["/".join(map(str, partition)) for partition in partitions]
         return F.concat_ws("/", *self.partition_by).isin(wanted)
 
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that `rows` belong in."""
+        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+
 
 class Warehouse:
     """Creates, reads and writes declared tables under `root`.
@@ -87,11 +91,13 @@ class Warehouse:
             return name
         self.create_namespace(table.namespace)
         if not self.spark.catalog.tableExists(name):
+            was_stored = exists(self.spark, location)
+            make_folder(self.spark, location)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
                 f"{_partitioning(table)} LOCATION {_quoted(location)}"
             )
-            if table.partition_by and exists(self.spark, location):
+            if table.partition_by and was_stored:
                 self.spark.catalog.recoverPartitions(name)
         self._registered.add(name)
         return name

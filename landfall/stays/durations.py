@@ -27,7 +27,7 @@ def stay_percentiles(entries: DataFrame, percents: tuple[int, ...] = (25, 50, 75
 
 
 def departure_cohorts(entries: DataFrame, months: int = 12) -> DataFrame:
-    """For the arrivals of each month and trip reason, those leaving and remaining month by month."""
+    """How many arrivals of each month and trip reason leave and remain, month by month."""
     cohort = [*PERIOD, "i94visa"]
     later = month_index("departure_date") - month_index("arrival_date")
     departures = [total_if(F.col("later") == month, "count") for month in range(months + 1)]

@@ -17,7 +17,9 @@ def repeat_visit_gaps(entries: DataFrame) -> DataFrame:
 
     `days_away` is negative where two stays overlap, and null if the earlier one has no departure.
     """
-    visits = _visits(entries).select("insnum", "arrival_date", "src_pos", "departure_date", "admnum")
+    visits = _visits(entries).select(
+        "insnum", "arrival_date", "src_pos", "departure_date", "admnum"
+    )
     return (
         number_in_order(visits, "insnum", ["arrival_date", "src_pos"])
         .where("position > 1")
@@ -53,7 +55,10 @@ def traveller_nights_present(entries: DataFrame, year: int) -> DataFrame:
         stretches.withColumn("follows_gap", F.col("begins") > covered_until)
         .withColumn("spell", F.count_if("follows_gap").over(so_far))
         .groupBy("insnum", "spell")
-        .agg(F.sum("stays").alias("stays"), stay_days(F.min("begins"), F.max("ends")).alias("nights"))
+        .agg(
+            F.sum("stays").alias("stays"),
+            stay_days(F.min("begins"), F.max("ends")).alias("nights"),
+        )
         .groupBy("insnum")
         .agg(
             F.sum("stays").alias("stays"),

@@ -1,12 +1,16 @@
 """Pairing a stream of open arrivals with a stream of departure notices."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from landfall.functions.dates import decode_sas_date, stay_days
-from landfall.model.entries import drop_invalid_keys
-from landfall.schemas import DATE, LATE_DEPARTURES, LONG, RAW_ARRIVALS, columns
+from landfall.model.entries import PLACEHOLDER_ADMISSION, drop_invalid_keys
+from landfall.operators.joins import HOT_SHARE, lane_count
+from landfall.schemas import DATE, INT, LATE_DEPARTURES, LONG, RAW_ARRIVALS, columns
 from landfall.sources.tables import IMMIGRATION
 from landfall.sources.warehouse import Table, Warehouse
 from landfall.streaming.runtime import append_to, first_sightings, watch
@@ -20,25 +24,31 @@ MATCHED_DEPARTURES = Table(
         admnum=LONG, arrival_date=DATE, notice_id=LONG, departure_date=DATE, length_of_stay=LONG
     ),
 )
+MATCHING_LAYOUT = Table(
+    IMMIGRATION, "matching_layout", columns(hot_numbers=ArrayType(LONG), lanes=INT)
+)
 
 
-def match_departures(records: DataFrame, notices: DataFrame, lanes: int) -> DataFrame:
+def match_departures(
+    records: DataFrame, notices: DataFrame, hot_numbers: Sequence[int], lanes: int
+) -> DataFrame:
     """Each arrival without a departure, with every notice for its number in the following year.
 
-    A number has at most one arrival per day, but any count of notices. Its notices are therefore
-    dealt into `lanes`, and its arrivals copied to each, so that no task holds a whole hot number.
+    A number has at most one open arrival per day, but any count of notices. The notices of the
+    `hot_numbers` are therefore dealt into `lanes`, and their arrivals copied to each lane.
     """
+    own_lanes = F.when(F.col("admnum").isin(list(hot_numbers)), lanes).otherwise(1)
     arrivals = first_sightings(
         drop_invalid_keys(records)
         .where(decode_sas_date("depdate").isNull())
         .select("admnum", decode_sas_date("arrdate").alias("arrival_date"))
         .dropna()
-    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    ).withColumn("lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
     departures = first_sightings(
         drop_invalid_keys(notices)
         .select("admnum", "notice_id", decode_sas_date("depdate").alias("departure_date"))
         .dropna()
-    ).withColumn("lane", F.pmod(F.xxhash64("notice_id"), lanes).cast("int"))
+    ).withColumn("lane", F.pmod(F.xxhash64("notice_id"), own_lanes).cast("int"))
     return (
         arrivals.join(departures, ["admnum", "lane"])
         .withColumn("length_of_stay", stay_days("arrival_date", "departure_date"))
@@ -52,12 +62,29 @@ def start_departure_matching(
     arrivals_landing: str,
     notices_landing: str,
     every: str | None = None,
-    lanes: int = 4,
+    expected_hot: Sequence[int] = (PLACEHOLDER_ADMISSION,),
 ) -> list[StreamingQuery]:
     """Append each pair to `MATCHED_DEPARTURES` once, whichever of its two sides lands first.
 
-    The state is laid out by `lanes`, so a resumed job must keep the number that it started with.
+    Hot are the `expected_hot` numbers, and those frequent among the notices at the first start.
     """
     records = watch(warehouse.spark, arrivals_landing, RAW_ARRIVALS)
     notices = watch(warehouse.spark, notices_landing, LATE_DEPARTURES)
-    return [append_to(warehouse, MATCHED_DEPARTURES, match_departures(records, notices, lanes), every)]
+    pairs = match_departures(records, notices, *_layout(warehouse, notices_landing, expected_hot))
+    return [append_to(warehouse, MATCHED_DEPARTURES, pairs, every)]
+
+
+def _layout(warehouse: Warehouse, notices_landing: str, expected_hot: Sequence[int]) -> Row:
+    """The join's state is laid out by its lanes, so they are chosen once and then kept."""
+    if stored := warehouse.read(MATCHING_LAYOUT).first():
+        return stored
+    landed = drop_invalid_keys(
+        warehouse.spark.read.schema(LATE_DEPARTURES).parquet(notices_landing)
+    )
+    frequent = landed.freqItems(["admnum"], HOT_SHARE).toDF("frequent")
+    layout = frequent.select(
+        F.array_union("frequent", F.lit(list(expected_hot))).alias("hot_numbers"),
+        F.lit(lane_count(warehouse.spark)).alias("lanes"),
+    )
+    warehouse.overwrite(MATCHING_LAYOUT, layout)
+    return warehouse.read(MATCHING_LAYOUT).first()

@@ -27,13 +27,13 @@ def replay(
 ) -> None:
     """Land all rows of `tables` in two instalments, and run the job to its end after each.
 
-    `start` gets the warehouse and one landing folder per table. Rows are dealt by their hash, so
-    they come out of order, and the second run has to resume from the first one's checkpoint.
+    `start` gets the warehouse and one landing folder per table. Rows are dealt by a hash of their
+    first column, so they come out of order, and the second run resumes from the first's checkpoint.
     """
     folders = [warehouse.path("landing", f"source_{place}") for place in range(len(tables))]
 
     def land(rows: DataFrame, folder: str, first: bool) -> None:
-        rows.where((F.xxhash64(*rows.columns) < 0) == first).write.parquet(folder, mode="append")
+        rows.where((F.xxhash64(rows.columns[0]) < 0) == first).write.parquet(folder, mode="append")
 
     for first in (True, False):
         landings = (partial(land, rows, folder, first) for rows, folder in zip(tables, folders))

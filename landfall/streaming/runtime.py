@@ -80,7 +80,9 @@ def for_each_batch(
         return writer.foreachBatch(lambda batch, _: handle(batch)).start()
 
 
-def _writer(warehouse: Warehouse, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
+def _writer(
+    warehouse: Warehouse, name: str, stream: DataFrame, every: str | None
+) -> DataStreamWriter:
     """With an interval such as `5 minutes` the query runs on. Without, it catches up and ends."""
     writer = stream.writeStream.option("checkpointLocation", warehouse.path("checkpoints", name))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

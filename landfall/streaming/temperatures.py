@@ -20,6 +20,7 @@ from landfall.schemas import (
     columns,
     pick,
 )
+from landfall.session import materialize
 from landfall.sources.tables import TEMPERATURE
 from landfall.sources.warehouse import Table, Warehouse
 from landfall.streaming.runtime import for_each_batch, keep_current, watch
@@ -50,13 +51,11 @@ STATION_STATUS = Table(
 def start_running_summary(
     warehouse: Warehouse, landing: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep `RUNNING_SUMMARY` current. The state is a few moments per country, so each file is
-    read once.
-    """
+    """Keep `RUNNING_SUMMARY` current from a few moments per country, reading each file once."""
     summary = country_statistics(to_readings(watch(warehouse.spark, landing, TEMPERATURES)))
 
     def store(all_countries: DataFrame) -> None:
-        warehouse.overwrite(RUNNING_SUMMARY, all_countries)
+        warehouse.overwrite(RUNNING_SUMMARY, materialize(all_countries))
 
     return [for_each_batch(warehouse, RUNNING_SUMMARY.name, summary, store, every, "complete")]
 

@@ -116,12 +116,10 @@ def port_traffic(entries: DataFrame, ports: DataFrame, states: DataFrame) -> Dat
     """Monthly entries per port, and how many of them go on to another state than the port's."""
     counts = dated(entries).groupBy(*PERIOD, "i94port", "i94addr").count()
     travels_on = ~F.col("state_code").isin(OTHER_STATES, F.col("port_state"))
+    onward = F.when(F.isnotnull("port_state"), total_if(travels_on, "count"))
     return (
         with_state_code(counts, states)
         .join(port_locations(ports, states), "i94port", "left")
         .groupBy(*PERIOD, "i94port", "town", "port_state")
-        .agg(
-            F.sum("count").alias("entries"),
-            F.when(F.isnotnull("port_state"), total_if(travels_on, "count")).alias("onward_entries"),
-        )
+        .agg(F.sum("count").alias("entries"), onward.alias("onward_entries"))
     )

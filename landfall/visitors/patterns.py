@@ -26,7 +26,7 @@ def frequent_itemsets(rows: DataFrame, columns: Sequence[str], one_in: int) -> D
     items = {
         name: F.when(
             F.col(name).isin([row.value for row in common if row.column == name]),
-            F.concat(F.lit(f"{name}="), name),
+            F.col(name),
         )
         for name in columns
     }
@@ -36,10 +36,12 @@ def frequent_itemsets(rows: DataFrame, columns: Sequence[str], one_in: int) -> D
         .agg(summed)
         .cube(*columns)
         .agg(summed, F.bit_count(F.grouping_id()).alias("totalled"))
-        .withColumn("items", F.array_compact(F.array(*columns)))
     )
-    has_no_blank = F.size("items") + F.col("totalled") == len(columns)
-    return cube.where(frequent & has_no_blank).select("items", "entries")
+    has_no_blank = sum(F.isnull(name).cast("int") for name in columns) == F.col("totalled")
+    named = [F.concat(F.lit(f"{name}="), name) for name in columns]
+    return cube.where(frequent & has_no_blank).select(
+        F.array_compact(F.array(*named)).alias("items"), "entries"
+    )
 
 
 def travel_pattern_rules(
