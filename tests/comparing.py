@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,13 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(with_definitions(statement)).fetchall()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the statement's column names, types and rows."""
     with connect(data_dir) as connection:
