@@ -14,6 +14,9 @@ from landfall.functions.stats import up_to_row
 HOT_SHARE = 0.001
 MAX_LANES = 4096
 
+# A measured size like a code list's is safe even where Spark's estimates are not trusted.
+ALWAYS_BROADCAST_BYTES = 64 * 1024
+
 _SLOT_BYTES = 8
 
 
@@ -37,9 +40,9 @@ def join_lookup(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, fit `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = _broadcast_limit(rows.sparkSession)
+    limit = max(_broadcast_limit(rows.sparkSession), ALWAYS_BROADCAST_BYTES)
     width = sum(_width(F.col(field.name), field.dataType) for field in rows.schema)
-    return limit >= 0 and (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
 
 
 def join_as_of(probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

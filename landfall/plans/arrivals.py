@@ -35,19 +35,14 @@ def stage_arrivals(
     records = as_deliveries(records).select(
         "delivery_no", *RECORD_ORIGIN.names, *LOADED_FIELDS.names
     )
-    # Validation and the write share one de-duplication. Spark recomputes cached blocks it loses.
-    firsts = first_records(records).persist()
-    try:
-        entries = decode_records(firsts)
-        verdicts = materialize(judge_batches(records, entries))
-        staged = _latest_sound(verdicts, loaded or {})
-        run_together(
-            warehouse.spark,
-            lambda: _write_staged(warehouse, entries, staged),
-            lambda: _record_refusals(warehouse, verdicts),
-        )
-    finally:
-        firsts.unpersist()
+    entries = decode_records(materialize(first_records(records)))
+    verdicts = materialize(judge_batches(records, entries))
+    staged = _latest_sound(verdicts, loaded or {})
+    run_together(
+        warehouse.spark,
+        lambda: _write_staged(warehouse, entries, staged),
+        lambda: _record_refusals(warehouse, verdicts),
+    )
     return staged
 
 

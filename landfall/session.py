@@ -2,14 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -21,10 +22,26 @@ SETTINGS = {
 CONCURRENT_JOBS = 8
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's size come from `spark-submit`."""
     builder = SparkSession.builder.appName("landfall")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULTS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.session import run_together
+from landfall.session import run_together, settings
 from landfall.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until a job's queries have ended. If one fails, the others are stopped."""
@@ -30,12 +32,16 @@ def replay(
     `start` gets the warehouse and one landing folder per table. Rows are dealt by a hash of their
     first column, so they come out of order, and the second run resumes from the first's checkpoint.
     """
+    spark = warehouse.spark
     folders = [warehouse.path("landing", f"source_{place}") for place in range(len(tables))]
 
     def land(rows: DataFrame, folder: str, first: bool) -> None:
         rows.where((F.xxhash64(rows.columns[0]) < 0) == first).write.parquet(folder, mode="append")
 
     for first in (True, False):
-        landings = (partial(land, rows, folder, first) for rows, folder in zip(tables, folders))
-        run_together(warehouse.spark, *landings)
-        await_all(start(warehouse, *folders))
+        run_together(spark, *(partial(land, *source, first) for source in zip(tables, folders)))
+        # Each partition of state has a fixed cost in every batch, so one per core is enough.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        with settings(spark, {_PARTITIONS: str(partitions)}):
+            queries = start(warehouse, *folders)
+        await_all(queries)

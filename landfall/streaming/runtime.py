@@ -1,12 +1,13 @@
 """What the streaming jobs share: watching a folder, dropping repeats and starting a query."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from landfall.session import settings
 from landfall.sources.merge import replace_rows
 from landfall.sources.warehouse import Table, Warehouse
 
@@ -88,14 +89,7 @@ def _writer(
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """A query copies the session's settings as it starts, so they are needed only until then."""
     unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return settings(spark, {key: STATE_SETTINGS[key] for key in unset})

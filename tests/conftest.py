@@ -1,9 +1,8 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
-from landfall.session import build_session
+from landfall.session import build_session, settings
 from landfall.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_inputs
@@ -51,24 +50,13 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make Spark plan as it would for large tables: no broadcasts, and no merged partitions."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    monkeypatch.setattr("landfall.operators.joins.ALWAYS_BROADCAST_BYTES", -1)
     with settings(spark, large):
         yield

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions import dates, geo, text, values
 from landfall.periods import Month
+from landfall.session import settings
 from tests.building import INF, NAN
-from tests.conftest import settings
 
 CASES = {
     "finite": (values.finite, {1.5: 1.5, NAN: None, INF: None, -INF: None}),

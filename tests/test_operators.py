@@ -13,9 +13,9 @@ from landfall.operators.joins import join_as_of, join_lookup
 from landfall.operators.pagerank import pagerank
 from landfall.operators.ranking import number_in_order
 from landfall.operators.regression import two_way_slope
+from landfall.session import settings
 from tests import brute_force
 from tests.comparing import assert_same_rows, plan_of
-from tests.conftest import settings
 
 
 @pytest.fixture

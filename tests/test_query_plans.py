@@ -10,11 +10,11 @@ from landfall.model.entries import to_entries
 from landfall.plans import incremental
 from landfall.plans.arrivals import load_entries, of_months, stage_arrivals
 from landfall.reports import monthly
+from landfall.session import settings
 from landfall.sources.inputs import read_input
 from landfall.sources.tables import US_ENTRIES
 from tests.building import JANUARY, MARCH, frame, record
 from tests.comparing import plan_of
-from tests.conftest import settings
 
 QUERIES = all_queries()
 

@@ -9,14 +9,13 @@ from landfall.model.entries import to_entries
 from landfall.plans import dimensions, temperatures
 from landfall.plans.arrivals import of_months
 from landfall.schemas import CODE_LISTS, LOADED_FIELDS
-from landfall.session import scratch_folder
+from landfall.session import scratch_folder, settings
 from landfall.sources import delimited
 from landfall.sources.inputs import read_input
 from landfall.sources.tables import DIMENSIONS, FULL_TEMPERATURE_DATA, create_tables
 from landfall.sources.warehouse import Warehouse
 from tests.building import FEBRUARY, INF, JANUARY, NAN, frame, reading, record, to_arrow
 from tests.comparing import assert_same_rows
-from tests.conftest import settings
 
 # Every text of up to three characters that mean something to a CSV reader.
 TRICKY_TEXTS = [
