@@ -6,6 +6,7 @@ anomalies less those of its neighbours should therefore be flat, and a step in t
 against the neighbours as corrected so far, and drops those that no longer hold.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -123,24 +124,33 @@ def _whole_series(readings: DataFrame) -> DataFrame:
 
 def _differences(stations: DataFrame, pairs: DataFrame, rules: BreakRules) -> DataFrame:
     """A month's own anomaly, less the neighbours' corrected mean without their two extremes."""
+
+    def breaks_so_far(month_no: Column) -> Column:
+        return F.size(F.filter("breaks", lambda known: known.month_no <= month_no))
+
+    def per_month(function: Callable[[Column], Column]) -> Column:
+        return F.when(F.isnotnull("breaks"), F.transform("series.month_no", function))
+
     series = stations.select(
-        F.col("id").alias("neighbour"), "breaks", "series.month_no", "series.anomaly"
+        F.col("id").alias("neighbour"),
+        F.col("series.month_no").alias("months"),
+        F.col("series.anomaly").alias("anomalies"),
+        per_month(_adjustment).alias("adjustments"),
+        per_month(breaks_so_far).alias("segments"),
     )
-    month_no, is_own = F.col("month_no"), F.col("id") == F.col("neighbour")
-    theirs = F.when(~is_own, F.col("anomaly") + _adjustment(month_no))
-    breaks_so_far = F.size(F.filter("breaks", lambda known: known.month_no <= month_no))
+    is_own, anomaly = F.col("id") == F.col("neighbour"), F.get("anomalies", "place")
+    theirs = F.when(~is_own, anomaly + F.zeroifnull(F.get("adjustments", "place")))
     return (
         salted_join(pairs, series, ["neighbour"], "inner")
         .repartition("id")
-        .select("id", "neighbour", "breaks", F.inline(F.arrays_zip("month_no", "anomaly")))
-        .where(F.abs("anomaly") <= rules.max_anomaly)
-        .withColumns({"theirs": theirs, "segment": F.when(is_own, breaks_so_far)})
+        .select("*", F.posexplode("months").alias("place", "month_no"))
+        .where(F.abs(anomaly) <= rules.max_anomaly)
         .groupBy("id", "month_no")
         .agg(
-            F.max("segment").alias("segment"),
-            F.max(F.when(is_own, F.col("anomaly"))).alias("own"),
-            (F.sum("theirs") - F.min("theirs") - F.max("theirs")).alias("inner_total"),
-            (F.count("theirs") - 2).alias("inner_count"),
+            F.max(F.when(is_own, F.get("segments", "place"))).alias("segment"),
+            F.max(F.when(is_own, anomaly)).alias("own"),
+            (F.sum(theirs) - F.min(theirs) - F.max(theirs)).alias("inner_total"),
+            (F.count(theirs) - 2).alias("inner_count"),
         )
         .where("own IS NOT NULL AND inner_count > 0")
         .withColumn("difference", F.expr("own - inner_total / inner_count"))

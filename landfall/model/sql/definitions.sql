@@ -134,7 +134,7 @@ home_readings AS NOT MATERIALIZED (
     JOIN country_codes ON rtrim(upper(country), ' ') = rtrim(country_name, ' ')
     WHERE temperature IS NOT NULL
 ),
--- The four reports of every sound extract, in common columns.
+-- The four reports of every sound extract, in common columns, unless a table is empty.
 published_rows AS NOT MATERIALIZED (
     WITH fact AS MATERIALIZED (SELECT * FROM sound_entries)
     SELECT
@@ -168,4 +168,7 @@ published_rows AS NOT MATERIALIZED (
         JOIN country_summary AS s ON rtrim(s.country_name, ' ') = rtrim(c.country_name, ' ')
         GROUP BY month, i94res, c.country_name, country, mean_temp, stddev_temp
     )
+    WHERE EXISTS (FROM country_codes) AND EXISTS (FROM port_codes) AND EXISTS (FROM state_codes)
+        AND EXISTS (FROM entry_channel_codes) AND EXISTS (FROM trip_reason_codes)
+        AND EXISTS (FROM city_temperatures)
 )

@@ -64,7 +64,7 @@ def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float)
         linked.select("id", "next_id", damping * F.col("weight") / F.col("outflow")),
         nodes.select("id", hub, jump_chance),
         nodes.select(hub, "id", F.lit(damping / node_count)),
-        nodes.limit(1).select(hub, hub, F.lit(1 - damping)),
+        nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping)),
     )
     return stack(kind.toDF("id", "next_id", "chance") for kind in kinds)
 

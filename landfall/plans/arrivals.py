@@ -23,6 +23,8 @@ REFUSED_BATCHES = Table(
 # The delivery that each month comes from. None stands for the original extract.
 Deliveries = Mapping[Month, int | None]
 
+_ROWS_OF_A_GOOD_FILE = 250_000
+
 
 def stage_arrivals(
     warehouse: Warehouse, records: DataFrame, loaded: Deliveries | None = None
@@ -35,12 +37,18 @@ def stage_arrivals(
     records = as_deliveries(records).select(
         "delivery_no", *RECORD_ORIGIN.names, *LOADED_FIELDS.names
     )
-    entries = decode_records(materialize(first_records(records)))
+    firsts = materialize(first_records(records))
+    entries = decode_records(firsts)
     verdicts = materialize(judge_batches(records, entries))
-    staged = _latest_sound(verdicts, loaded or {})
+    staged, row_count = _latest_sound(verdicts, loaded or {})
+
+    rows = to_fact(entries.where(_is_from(staged)), "extract_file")
+    if _would_scatter(row_count, firsts.rdd.getNumPartitions(), len(staged)):
+        rows = cluster_for_write(rows, ["extract_file"])
+    writer = rows.write.partitionBy("extract_file").option("partitionOverwriteMode", "dynamic")
     run_together(
         warehouse.spark,
-        lambda: _write_staged(warehouse, entries, staged),
+        lambda: writer.parquet(_staging_folder(warehouse), mode="overwrite"),
         lambda: _record_refusals(warehouse, verdicts),
     )
     return staged
@@ -75,34 +83,32 @@ def _staging_folder(warehouse: Warehouse) -> str:
     return warehouse.path("staging", "arrivals")
 
 
-def _latest_sound(verdicts: DataFrame, loaded: Deliveries) -> Deliveries:
+def _latest_sound(verdicts: DataFrame, loaded: Deliveries) -> tuple[Deliveries, int]:
+    """The batch to stage for each month, and the number of entries in all of them."""
     # A sound batch is named for its month, so this is at most one row per month of a century.
-    latest = verdicts.where("sound").groupBy("month").agg(F.max("delivery_no")).collect()
-    offered = {Month.of(first_day): delivery_no for first_day, delivery_no in latest}
-    return {
-        month: delivery_no
-        for month, delivery_no in sorted(offered.items())
-        if _recency(delivery_no) >= _recency(loaded.get(month))
+    latest = verdicts.where("sound").groupBy("month").agg(F.max(F.struct("delivery_no", "entries")))
+    chosen = {
+        Month.of(first_day): batch
+        for first_day, batch in sorted(latest.collect())
+        if _recency(batch.delivery_no) >= _recency(loaded.get(Month.of(first_day)))
     }
+    row_count = sum(batch.entries for batch in chosen.values())
+    return {month: batch.delivery_no for month, batch in chosen.items()}, row_count
 
 
 def _recency(delivery_no: int | None) -> float:
     return float("-inf") if delivery_no is None else delivery_no
 
 
-def _write_staged(warehouse: Warehouse, entries: DataFrame, chosen: Deliveries) -> None:
-    if not chosen:
-        return
-    names, numbers = [month.extract_file for month in chosen], list(chosen.values())
-    chosen_number = F.map_from_arrays(F.lit(names), F.lit(numbers))[F.col("extract_file")]
-    is_chosen = named_for(chosen) & F.col("delivery_no").eqNullSafe(chosen_number)
+def _is_from(deliveries: Deliveries) -> Column:
+    names = F.lit([month.extract_file for month in deliveries]).cast("array<string>")
+    number = F.map_from_arrays(names, F.lit(list(deliveries.values())))[F.col("extract_file")]
+    return named_for(deliveries) & F.col("delivery_no").eqNullSafe(number)
 
-    rows = to_fact(entries.where(is_chosen), "extract_file")
-    if len(chosen) > 1:
-        rows = cluster_for_write(rows, ["extract_file"])
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-        _staging_folder(warehouse), mode="overwrite", partitionBy="extract_file"
-    )
+
+def _would_scatter(row_count: int, tasks: int, months: int) -> bool:
+    """Every task writes a file per month. Only if those are small is another shuffle worth it."""
+    return months > 1 and row_count < tasks * months * _ROWS_OF_A_GOOD_FILE
 
 
 def _record_refusals(warehouse: Warehouse, verdicts: DataFrame) -> None:

@@ -47,7 +47,8 @@ def merge_notices(warehouse: Warehouse, notices: DataFrame) -> None:
     """Set the departures in `STAYS` from notices, and set aside those that fit no entry.
 
     A notice belongs to the last arrival under its admission number up to the day of departure.
-    Of an entry's notices, in this merge or an earlier one, the one received last counts.
+    Of an entry's notices, in this merge or an earlier one, the one received last counts. A match
+    is never undone, so store a month's entries before merging its notices.
     """
     keyed = notices.select(
         admission_number().alias("admnum"),
@@ -58,8 +59,14 @@ def merge_notices(warehouse: Warehouse, notices: DataFrame) -> None:
     matches = materialize(_match(keyed.drop("notice"), warehouse.read(STAYS)))
 
     def update_stays() -> None:
-        closed = matches.select("as_of.*", *_NOTICE.names, F.col("day").alias("departure_date"))
-        closed = closed.withColumnRenamed("day", "arrival_date")
+        closed = matches.select(
+            "admnum",
+            "as_of.extract_file",
+            "as_of.src_pos",
+            F.col("as_of.day").alias("arrival_date"),
+            F.col("day").alias("departure_date"),
+            *_NOTICE.names,
+        )
         _merge_stays(warehouse, _last_received(closed, _ENTRY))
 
     def set_aside() -> None:

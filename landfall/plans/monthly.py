@@ -39,7 +39,7 @@ def load_shared_tables(warehouse: Warehouse, input_dir: str) -> None:
 
     def load_climate() -> None:
         stage_temperatures(warehouse, read_input(spark, input_dir, "city_temperatures"))
-        load_temperatures(warehouse)
+        load_temperatures(warehouse, across_files=False)
         rebuild_summary(warehouse)
 
     def load_code_lists() -> None:

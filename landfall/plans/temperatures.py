@@ -24,14 +24,19 @@ def staged_temperatures(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(TEMPERATURES).parquet(_staged_path(warehouse))
 
 
-def load_temperatures(warehouse: Warehouse) -> None:
+def load_temperatures(warehouse: Warehouse, across_files: bool = True) -> None:
     """Replace the whole temperature table with the staged copy, in order of country.
 
-    Within a country, rows keep their staged order. That tells even equal rows apart, so a large
-    country spreads over many tasks and files.
+    Ordering `across_files` takes a shuffle, and lets a reader of one country skip most files.
+    Without it, each file is ordered by itself.
     """
-    place = [F.xxhash64("_metadata.file_name"), F.col("_metadata.row_index")]
-    ordered = staged_temperatures(warehouse).orderBy("country", *place)
+    staged = staged_temperatures(warehouse)
+    if across_files:
+        # A row's staged place tells even equal rows apart, so a large country spans many tasks.
+        place = [F.xxhash64("_metadata.file_name"), F.col("_metadata.row_index")]
+        ordered = staged.orderBy("country", *place)
+    else:
+        ordered = staged.sortWithinPartitions("country")
     warehouse.overwrite(FULL_TEMPERATURE_DATA, ordered)
 
 

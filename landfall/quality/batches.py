@@ -39,7 +39,7 @@ def has_stray_date() -> Column:
 
 
 def measure_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per batch of `records`, with a column for the count that each check observes.
+    """One row per batch of `records`: its number of `entries`, and what each check observes.
 
     `missing_fields` looks at all records. The other checks look at `entries` only, so that a
     stray date on a repeated or zero-key record does not refuse the month.
@@ -55,6 +55,7 @@ def measure_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
         .fillna(0, ["entries", "stray_dates", "lacking"])
         .groupBy(*batch)
         .agg(
+            F.sum("entries").alias("entries"),
             F.sum("lacking").alias("missing_fields"),
             F.count_distinct("i94yr").alias("distinct_years"),
             F.count_distinct("i94mon").alias("distinct_months"),
@@ -75,10 +76,12 @@ def check_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def judge_batches(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per batch: the `month` it is named for, `sound`, and its `failed_checks`."""
+    """One row per batch: its `entries`, the `month` in its name, `sound` and `failed_checks`."""
     failed = [F.when(F.col(name) != expected, name) for name, expected in EXPECTED.items()]
     return (
         measure_batches(records, entries)
-        .select(*batch_columns(records), F.concat_ws(",", *failed).alias("failed_checks"))
+        .select(
+            *batch_columns(records), "entries", F.concat_ws(",", *failed).alias("failed_checks")
+        )
         .withColumns({"sound": F.col("failed_checks") == "", "month": named_month("extract_file")})
     )

@@ -1,8 +1,9 @@
 """What the streaming jobs share: watching a folder, dropping repeats and starting a query."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -37,11 +38,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     first dropped within each Arrow batch, where they are read.
     """
 
-    def drop_local_copies(batches):
-        import pyarrow
-
+    def drop_local_copies(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            table = pyarrow.Table.from_batches([batch])
+            table = pa.Table.from_batches([batch])
             distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
             yield from distinct.cast(batch.schema).to_batches()
 

@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from landfall.periods import Month
 from landfall.plans import backfill as backfills
 from landfall.plans import queries
 from landfall.plans.arrivals import REFUSED_BATCHES, load_entries, stage_arrivals, staged_entries
@@ -9,6 +10,7 @@ from landfall.plans.monthly import refresh_month
 from landfall.quality.checks import QualityError
 from landfall.reports.custom import publish_analysis
 from landfall.reports.publishing import STATE_TRIP_REASONS, published_digest
+from landfall.session import settings
 from landfall.sources.tables import CORE_TABLES, TEMP_SUMMARY, US_ENTRIES
 from landfall.sources.warehouse import Warehouse
 from tests import golden
@@ -100,6 +102,15 @@ def test_a_stray_date_on_a_dropped_record_does_no_harm(spark, warehouse, row):
     assert list(stage_arrivals(warehouse, records)) == [JANUARY]
 
 
+def test_staging_gathers_rows_that_would_make_many_small_files(spark, warehouse, as_if_large):
+    months = JANUARY.through(Month(2016, 12))
+    records = frame(spark, "raw_arrivals", [record(n, m) for m in months for n in range(1, 99)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        stage_arrivals(warehouse, records)
+    assert len(staged_entries(warehouse, months).inputFiles()) == 12
+    assert staged_entries(warehouse, months).count() == records.count()
+
+
 def test_a_load_replaces_only_its_months_unless_it_appends(spark, warehouse):
     months = stage_arrivals(warehouse, frame(spark, "raw_arrivals", [record(1), record(1, MARCH)]))
     load_entries(warehouse, months)
