@@ -14,8 +14,8 @@ from landfall.functions.stats import up_to_row
 HOT_SHARE = 0.001
 MAX_LANES = 4096
 
-# A measured size like a code list's is safe even where Spark's estimates are not trusted.
-ALWAYS_BROADCAST_BYTES = 64 * 1024
+# The limit in a session that has switched Spark's own broadcasts off: enough for a code list.
+FALLBACK_BROADCAST_BYTES = 64 * 1024
 
 _SLOT_BYTES = 8
 
@@ -40,9 +40,8 @@ def join_lookup(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, fit `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = max(_broadcast_limit(rows.sparkSession), ALWAYS_BROADCAST_BYTES)
     width = sum(_width(F.col(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession)
 
 
 def join_as_of(probes: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -101,4 +100,6 @@ def _width(value: Column, kind: T.DataType) -> Column:
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    if int(number) < 0:
+        return FALLBACK_BROADCAST_BYTES
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

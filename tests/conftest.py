@@ -60,6 +60,6 @@ def as_if_large(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr("landfall.operators.joins.ALWAYS_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("landfall.operators.joins.FALLBACK_BROADCAST_BYTES", -1)
     with settings(spark, large):
         yield

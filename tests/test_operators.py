@@ -48,6 +48,13 @@ def test_a_lookup_is_broadcast_by_its_measured_size(spark, skewed):
         assert "BroadcastHashJoin" not in plan_of(join_lookup(skewed, lookup(1000), ["key"]))
 
 
+def test_with_broadcasts_off_only_a_tiny_lookup_is_broadcast(spark, skewed):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tiny, larger = (spark.range(size).toDF("key") for size in (1000, 10_000))
+        assert "BroadcastHashJoin" in plan_of(join_lookup(skewed, tiny, ["key"]))
+        assert "BroadcastHashJoin" not in plan_of(join_lookup(skewed, larger, ["key"]))
+
+
 def test_an_as_of_join_takes_the_version_at_or_before_each_probe(spark):
     probes = spark.createDataFrame([("a", 1), ("a", 2), ("a", 9), ("b", 5)], "k string, t int")
     versions = spark.createDataFrame([("a", 2, "x"), ("a", 4, None)], "k string, t int, v string")
