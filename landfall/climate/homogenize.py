@@ -82,21 +82,28 @@ def find_breaks(stations: DataFrame, rules: BreakRules) -> DataFrame:
     pairs = materialize(near.union(eligible.select("id", "id")))
 
     breaks = stations.limit(0).select("id", _no_breaks().alias("breaks"))
-    open_pairs, involved = pairs, stations
-    for _ in range(rules.max_passes):
+    involved, open_pairs = stations, pairs
+    for passes_done in range(rules.max_passes):
+        if passes_done:
+            involved, open_pairs = _around_breaks(stations, pairs, breaks)
         differences = _differences(join_lookup(involved, breaks, ["id"]), open_pairs, rules)
         before, breaks = breaks, materialize(_measure(_split_segments(differences, rules), rules))
         if _same_months(before, breaks):
             break
-        # A comparison can only come out differently where it involves a corrected station.
-        corrected = breaks.select(F.col("id").alias("neighbour"))
-        affected = join_lookup(pairs, corrected, ["neighbour"], "left_semi")
-        open_pairs = materialize(pairs.join(affected.select("id"), "id", "left_semi"))
-        needed = open_pairs.select(F.col("neighbour").alias("id")).distinct()
-        involved = join_lookup(stations, needed, ["id"], "left_semi")
     return breaks
 
 
+def _around_breaks(
+    stations: DataFrame, pairs: DataFrame, breaks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stations and pairs of the comparisons that a correction can change."""
+    corrected = breaks.select(F.col("id").alias("neighbour"))
+    affected = join_lookup(pairs, corrected, ["neighbour"], "left_semi")
+    open_pairs = materialize(pairs.join(affected.select("id"), "id", "left_semi"))
+    needed = open_pairs.select(F.col("neighbour").alias("id")).distinct()
+    return join_lookup(stations, needed, ["id"], "left_semi"), open_pairs
+
+
 def _whole_series(readings: DataFrame) -> DataFrame:
     """One row per station, with an `id` and the list `series` of its measured months.
 
