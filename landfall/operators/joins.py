@@ -1,5 +1,6 @@
 """Joins and unions."""
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,9 +11,10 @@ from pyspark.sql import types as T
 
 from landfall.functions.stats import up_to_row
 
-# A key is hot if it holds this share of the rows, so there are at most 1 / HOT_SHARE of them.
+# Every key with this share of the rows is noticed, and at most 1 / HOT_SHARE keys are split.
 HOT_SHARE = 0.001
 MAX_LANES = 4096
+MIN_LANE_ROWS = 16
 
 # The limit in a session that has switched Spark's own broadcasts off: enough for a code list.
 FALLBACK_BROADCAST_BYTES = 64 * 1024
@@ -64,23 +66,45 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A row's lane follows from its input partition. That parts even identical rows, and a task
     that is run again after a failure sends every row where it went before.
     """
-    fingerprint = F.xxhash64(*keys)
-    hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = fingerprint.isin(hot)
-    lanes = lane_count(rows.sparkSession)
-
-    lane = F.when(is_hot, F.spark_partition_id() % lanes).otherwise(0)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+    lanes = F.lit(1)
+    if hot := hot_keys(rows, keys):
+        fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        counts = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+        lanes = F.expr(f"if({_among(fingerprint, hot)}, map({counts})[{fingerprint}], 1)")
+
+    lane = F.spark_partition_id() % lanes
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     alike = lookup.withColumns({key: F.col(key).cast(_type_of(rows, key)) for key in keys})
     copies = alike.withColumn("lane", every_lane).hint("shuffle_merge")
     return rows.withColumn("lane", lane).join(copies, [*keys, "lane"], how).drop("lane")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of lanes for each key that would fill over half a partition, by its `xxhash64`.
+
+    A sketch names candidates, most of which are rare, and a second pass counts them.
+    """
+    keyed = rows.select(F.xxhash64(*keys).alias("key"))
+    if not (candidates := keyed.freqItems(["key"], HOT_SHARE).first()[0]):
+        return {}
+    # All other keys fall into one group, which completes the total.
+    candidate = F.expr(f"if({_among('key', candidates)}, key, NULL)")
+    counts = dict(keyed.groupBy(candidate).count().collect())
+    lane_rows = max(sum(counts.values()) / (2 * lane_count(rows.sparkSession)), MIN_LANE_ROWS)
+    counts.pop(None, None)
+    return {key: math.ceil(count / lane_rows) for key, count in counts.items() if count > lane_rows}
+
+
 def lane_count(spark: SparkSession) -> int:
-    """Over how many lanes a hot key is spread."""
+    """Over how many partitions the rows of a join are spread."""
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_LANES)
 
 
+def _among(value: str, numbers: Iterable[int]) -> str:
+    """SQL text, which is parsed at once, where `isin` would call the JVM for every number."""
+    return f"{value} IN ({', '.join(f'{number}L' for number in numbers)})"
+
+
 def _type_of(rows: DataFrame, name: str) -> str:
     return rows.schema[name].dataType.simpleString()
 
