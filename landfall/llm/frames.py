@@ -1,12 +1,13 @@
 """DataFrame helpers that the operators share. All of them stay inside the JVM."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.stats import up_to_row
+from landfall.operators.joins import lane_count
 from landfall.session import scratch_folder
 
 ROWS_PER_LANE = 128
@@ -58,6 +59,24 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows.where(draw < 2 * bound).orderBy(draw, key).limit(bound)
 
 
+def with_group_totals(
+    rows: DataFrame, keys: list[str], salt: str, **totals: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Add the sums, minima or maxima of each row's group, given like `first=(F.min, "doc_id")`.
+
+    This is a window over groups of any size. A group is split into lanes by the column `salt`, the
+    lanes' totals are combined, and each lane gets them back by itself. Keys must not be null.
+    """
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(salt), F.lit(lane_count(rows.sparkSession))))
+    group = Window.partitionBy(*keys)
+    combined = (
+        laned.groupBy(*keys, "lane")
+        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+        .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+    )
+    return laned.join(combined.hint("shuffle_merge"), [*keys, "lane"]).drop("lane")
+
+
 def lanes_for(row_count: Column | str) -> Column:
     """Into how many lanes a group of so many rows is split."""
     return F.least(F.ceil(F.try_divide(row_count, F.lit(ROWS_PER_LANE))), F.lit(MAX_LANES))

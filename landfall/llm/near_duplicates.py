@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import offsets_of, owners_of, slices
-from landfall.llm.frames import stored, unwrapped, wrapped
+from landfall.llm.frames import stored, unwrapped, with_group_totals, wrapped
+from landfall.llm.link_groups import smallest_reachable
 from landfall.llm.odd_sketches import SKETCH_BITS, MinHash, shingle_sets
-from landfall.operators.components import connected_components
-from landfall.operators.joins import join_lookup
 from landfall.operators.ranking import dedup_keep_first
 from landfall.session import materialize
 
@@ -53,13 +52,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     signatures = stored(texts.mapInArrow(partial(_sign, minhash), _SIGNATURES))
     sets = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = stored(dedup_keep_first(sets, ["fingerprint"], ["doc_id", "text_key"]))
-    firsts = distinct.select("fingerprint", F.col("doc_id").alias("first"))
-    copies = join_lookup(sets.select("fingerprint", "doc_id"), firsts, ["fingerprint"])
+    copies = with_group_totals(sets, ["fingerprint"], "doc_id", first=(F.min, "doc_id"))
+    copies = copies.select("doc_id", "first").where("doc_id != first")
 
     members = _neighbourhoods(distinct)
     texts = stored(texts.join(members, ["doc_id", "text_key"], "left_semi").distinct())
     links = _links(_own_tiles(members), texts, minhash)
-    groups = _smallest_reachable(links.union(copies.select("doc_id", "first")))
+    groups = smallest_reachable(materialize(links.union(copies)))
     groups = _with_strays_linked(groups, members.where("parts > 1"), texts, minhash)
 
     component = F.coalesce("label", "doc_id")
@@ -104,19 +103,20 @@ def _sets_of(texts: pa.Array, minhash: MinHash) -> list[np.ndarray]:
 def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """The members of each `pivot`'s neighbourhood, and the number of `parts` that it needs."""
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    pivots = materialize(buckets.where("size > 1").drop("size"))
-    belonging = join_lookup(banded, pivots, ["band"], "inner").select("doc_id", "pivot").distinct()
+    buckets = with_group_totals(
+        banded, ["band"], "doc_id", pivot=(F.min, "doc_id"), size=(F.sum, F.lit(1))
+    )
+    belonging = buckets.where("size > 1").select("doc_id", "pivot").distinct()
 
     load = F.greatest(F.col("n_shingles"), F.lit(PART_SHINGLES // PART_DOCS)).alias("load")
     described = distinct.select("doc_id", "text_key", "sketch", load)
     members = materialize(belonging.join(described, "doc_id"))
-    return stored(_with_part_count(members, "parts"))
+    members = with_group_totals(members, ["pivot"], "doc_id", parts=(F.sum, "load"))
+    return stored(members.withColumn("parts", _parts_for("parts")))
 
 
-def _with_part_count(members: DataFrame, name: str) -> DataFrame:
-    counts = members.groupBy("pivot").agg(F.ceil(F.sum("load") / PART_SHINGLES).alias(name))
-    return join_lookup(members, counts.where(F.col(name) > 1), ["pivot"]).fillna({name: 1})
+def _parts_for(load: str) -> Column:
+    return F.ceil(F.col(load) / PART_SHINGLES)
 
 
 def _own_part(count: str) -> Column:
@@ -142,34 +142,32 @@ def _with_strays_linked(
     if members.isEmpty():
         return groups
     labelled = members.join(groups, "doc_id", "left")
-    members = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
-    sizes = members.groupBy("pivot", "label").count()
-    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    strays = join_lookup(members, materialize(largest), ["pivot", "label"], "left_anti")
-    strays = materialize(_with_part_count(strays, "stray_parts"))
-
-    asking = strays.withColumn("part", F.explode(_every_part("parts"))).withColumns(
-        {"stray_part": _own_part("stray_parts"), "asks": F.lit(True)}
+    members = _with_strays_marked(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+    if members.isEmpty():
+        return groups
+
+    asking = (
+        members.where("is_stray")
+        .withColumn("part", F.explode(_every_part("parts")))
+        .withColumns({"stray_part": _own_part("stray_parts"), "asks": F.lit(True)})
     )
-    asked = (
-        join_lookup(members, strays.select("pivot", "stray_parts").distinct(), ["pivot"], "inner")
-        .withColumn("stray_part", F.explode(_every_part("stray_parts")))
-        .withColumns({"part": _own_part("parts"), "asks": F.lit(False)})
+    asked = members.withColumn("stray_part", F.explode(_every_part("stray_parts"))).withColumns(
+        {"part": _own_part("parts"), "asks": F.lit(False)}
     )
     links = materialize(_links(asking.unionByName(asked), texts, minhash))
     if links.isEmpty():
         return groups
-    merges = materialize(_smallest_reachable(links))
-    merged = join_lookup(groups, merges.toDF("label", "merged"), ["label"])
-    return merges.union(merged.select("doc_id", F.coalesce("merged", "label"))).distinct()
+    return smallest_reachable(groups.union(links))
 
 
-def _smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each linked `doc_id`, with the smallest id of its component as `label`."""
-    nodes = connected_components(links)
-    smallest = nodes.groupBy("component").agg(F.min("node").alias("label"))
-    labelled = join_lookup(nodes, materialize(smallest), ["component"])
-    return labelled.select(F.col("node").alias("doc_id"), "label")
+def _with_strays_marked(members: DataFrame) -> DataFrame:
+    """The neighbourhoods that have strays, with `is_stray` and the number of `stray_parts`."""
+    sized = with_group_totals(materialize(members), ["pivot", "label"], "doc_id", size=(F.sum, "load"))
+    ranked = with_group_totals(sized, ["pivot"], "doc_id", largest=(F.max, F.struct("size", "label")))
+    marked = materialize(ranked.withColumn("is_stray", F.col("label") != F.col("largest.label")))
+    load = F.when(F.col("is_stray"), F.col("load"))
+    counted = with_group_totals(marked, ["pivot"], "doc_id", stray_load=(F.sum, load))
+    return materialize(counted.where("stray_load > 0").withColumn("stray_parts", _parts_for("stray_load")))
 
 
 def _links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from landfall.llm import queries
+from landfall.llm.link_groups import smallest_reachable
 from landfall.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from landfall.llm.odd_sketches import MinHash
 from tests.comparing import assert_same_rows
@@ -72,6 +73,15 @@ def test_links_across_the_tiles_of_a_crowded_neighbourhood(spark, monkeypatch):
     assert_same_rows(result.collect(), brute_force(rows, 85))
 
 
+@pytest.mark.parametrize("links_per_task", [0, 1000])
+def test_components_are_the_same_in_one_task_and_in_many(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("landfall.llm.link_groups.LINKS_PER_TASK", links_per_task)
+    chain = random.Random(1).sample(range(-20, 20), 40)
+    links = [*zip(chain, chain[1:]), *((150, n) for n in range(100, 200))]
+    labels = smallest_reachable(spark.createDataFrame(links, "x bigint, y bigint")).collect()
+    assert_same_rows(labels, [(n, -20) for n in chain] + [(n, 100) for n in range(100, 200)])
+
+
 def test_dropping_keeps_whole_rows_once(spark):
     text = prose(100, seed=1)
     rows = [(1, text), (1, text), (2, edited(text, 1, 1)), (3, None), (None, text)]
