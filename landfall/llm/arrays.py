@@ -45,7 +45,7 @@ class Words:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into about `size` bytes of a text column, to bound working memory."""
+    """Cut batches between rows, into about `size` bytes of a text column, to bound memory."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(lengths)[:-1] // size)):

@@ -40,8 +40,9 @@ def plan_curriculum(
     `positions` between 0 and 1, one for each time that it is seen.
 
     A null source is a source. Null or negative sizes and weights count as 0, as does the weight of
-    a source without a schedule, and documents of size 0 are never taken. Rows count one by one, also
-    if their id is null or repeated. Other columns are kept, unless they are named like a result.
+    a source without a schedule, and documents of size 0 are never taken. Rows count one by one,
+    also if their id is null or repeated. Other columns are kept, unless they are named like a
+    result.
     """
     rows = wrapped(
         docs,
@@ -120,7 +121,9 @@ def _with_last_epoch(rows: DataFrame) -> DataFrame:
     gap = wanted - F.col("filled")
     miss = F.abs(size - gap)
     best = F.min(F.when(~fits & (miss < gap), F.struct(miss, before))).over(lane)["before"]
-    return rows.withColumn("last_before", F.when(fits, before).when(before == best, F.col("filled")))
+    return rows.withColumn(
+        "last_before", F.when(fits, before).when(before == best, F.col("filled"))
+    )
 
 
 def _segments() -> Column:

@@ -26,7 +26,7 @@ def lower_ascii(text: Column | str) -> Column:
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
-    """Move the caller's columns into the struct `row`, where no working column clashes with them."""
+    """Move the caller's columns into the struct `row`, where no working column can clash."""
     named = (value.alias(name) for name, value in working.items())
     return rows.select(F.struct("*").alias("row"), *named)
 

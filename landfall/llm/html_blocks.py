@@ -1,4 +1,4 @@
-"""Flattening a page into blocks of text, with the few measures that tell content from boilerplate."""
+"""Flattening a page into blocks of text, with the measures that tell content from boilerplate."""
 
 import re
 from collections import Counter
@@ -31,7 +31,7 @@ MAIN_NAMES = frozenset("content main".split())
 
 # How clearly an element is named as the content.
 _FURNITURE, _UNNAMED, _MAIN, _ARTICLE_CLASS, _ARTICLE_TAG = range(-1, 4)
-# A name counts only if it covers this share of the words outside furniture, which a teaser does not.
+# A name counts only if it covers this share of the words outside furniture, unlike a teaser.
 _LEAST_SHARE = 0.1
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -19,7 +19,7 @@ LINKS_PER_TASK = 500_000
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each `doc_id` in a frame of pairs of ids, with the smallest id of its component as `label`."""
+    """Each `doc_id` in a frame of id pairs, with the smallest id of its component as `label`."""
     ends = links.toDF("a", "b").select(
         F.explode(F.array("a", "b")).alias("doc_id"), F.least("a", "b").alias("near")
     )

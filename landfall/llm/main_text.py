@@ -74,13 +74,15 @@ def markup_labelled_blocks(pages: DataFrame, max_pages: int = 100) -> DataFrame:
     The sample is drawn by `page_id`. Lists of links inside the content get no label.
     """
     markup = F.col("block.markup")
-    content = F.when(markup < 0, False).when((markup > 0) & (F.col("block.link_density") < 0.5), True)
+    is_prose = F.col("block.link_density") < 0.5
+    content = F.when(markup < 0, False).when((markup > 0) & is_prose, True)
     return _training_rows(_flattened(bounded_sample(pages, "page_id", max_pages)), content, 1.0)
 
 
 def fit_block_tree(labelled: DataFrame, max_depth: int = 7) -> Split | bool:
-    """Fit a tree to rows of `features`, `content` and `weight`. Without rows it keeps every block."""
-    rows = materialize(labelled.withColumn("features", array_to_vector("features")).hint("rebalance"))
+    """Fit a tree to rows of `features`, `content` and `weight`. Without rows it keeps all."""
+    vectors = labelled.withColumn("features", array_to_vector("features"))
+    rows = materialize(vectors.hint("rebalance"))
     if rows.isEmpty():
         return True
     learner = DecisionTreeClassifier(

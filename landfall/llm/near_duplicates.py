@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets are linked to the first of them, which stands for them all.
 2. The smallest id in a band's bucket is its *pivot*, and all buckets with one pivot form a
    *neighbourhood*. Every candidate pair lies in a neighbourhood, but pairs are never listed.
-3. A neighbourhood is dealt into *tiles* of bounded size, each with the pivot. A tile skips the pairs
-   that it has already connected, and returns only a spanning forest.
+3. A neighbourhood is dealt into *tiles* of bounded size, each with the pivot. A tile skips the
+   pairs that it has already connected, and returns only a spanning forest.
 4. That connects a group of near copies of any size in linear work. The *strays*, which are left
    outside their neighbourhood's largest group, then meet all its members, again in tiles.
 """
@@ -48,7 +48,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     Null texts and texts without words link to nothing. Rows that share an id are one document with
     the links of all its texts. A row with a null id is in no group, and is kept.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text"
+    )
     signatures = stored(texts.mapInArrow(partial(_sign, minhash), _SIGNATURES))
     sets = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = stored(dedup_keep_first(sets, ["fingerprint"], ["doc_id", "text_key"]))
@@ -162,12 +164,18 @@ def _with_strays_linked(
 
 def _with_strays_marked(members: DataFrame) -> DataFrame:
     """The neighbourhoods that have strays, with `is_stray` and the number of `stray_parts`."""
-    sized = with_group_totals(materialize(members), ["pivot", "label"], "doc_id", size=(F.sum, "load"))
-    ranked = with_group_totals(sized, ["pivot"], "doc_id", largest=(F.max, F.struct("size", "label")))
+    sized = with_group_totals(
+        materialize(members), ["pivot", "label"], "doc_id", size=(F.sum, "load")
+    )
+    ranked = with_group_totals(
+        sized, ["pivot"], "doc_id", largest=(F.max, F.struct("size", "label"))
+    )
     marked = materialize(ranked.withColumn("is_stray", F.col("label") != F.col("largest.label")))
     load = F.when(F.col("is_stray"), F.col("load"))
     counted = with_group_totals(marked, ["pivot"], "doc_id", stray_load=(F.sum, load))
-    return materialize(counted.where("stray_load > 0").withColumn("stray_parts", _parts_for("stray_load")))
+    return materialize(
+        counted.where("stray_load > 0").withColumn("stray_parts", _parts_for("stray_load"))
+    )
 
 
 def _links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

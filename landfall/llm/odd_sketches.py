@@ -63,7 +63,8 @@ class MinHash:
         tail, differing = 0.0, self.samples + 1
         while tail <= self.miss_chance:
             differing -= 1
-            chance = (1 - self.threshold) ** differing * self.threshold ** (self.samples - differing)
+            chance = (1 - self.threshold) ** differing
+            chance *= self.threshold ** (self.samples - differing)
             tail += math.comb(self.samples, differing) * chance
         return float(self.estimate(2 * differing))
 

@@ -14,7 +14,7 @@ _SIDES = ("chosen", "rejected")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is `opening`, role, `after_role`, text, `closing` and `separator`. ChatML by default."""
+    """A turn is `opening`, role, `after_role`, text, `closing` and `separator`, as in ChatML."""
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"
@@ -32,13 +32,13 @@ def format_preferences(
     `chosen_mask` and `rejected_mask`. A mask lists the spans that carry loss: the text and closing
     mark of each turn of the trained role, in code points of the completion from 0, end excluded.
 
-    Every conversation gets a row, whose `problem` is null if it is fit for training. Otherwise it is
-    `identical`, `no_answer` (a side has nothing to train on, or is missing), `no_prompt`, or
+    Every conversation gets a row, whose `problem` is null if it is fit for training. Otherwise it
+    is `identical`, `no_answer` (a side has nothing to train on, or is missing), `no_prompt`, or
     `forged_marker` (a turn holds the template's opening or closing mark).
 
     Turns are compared by role and text, and a null in either is empty. They are ordered by `turn`,
-    null first, then by role and text. Repeated rows count once, rows with a null `conv_id` belong to
-    no conversation, and other columns are ignored.
+    null first, then by role and text. Repeated rows count once, rows with a null `conv_id` belong
+    to no conversation, and other columns are ignored.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     pairs = turns.groupBy("conv_id").agg(

@@ -18,7 +18,7 @@ _SYMBOL = r"[#*$%&|<>]"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -> DataFrame:
-    """The documents labelled with `quality` 1 and `toxic` 0, for at most `max_docs` of their ids."""
+    """The documents labelled with `quality` 1 and `toxic` 0, for at most `max_docs` ids."""
     ids = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
     return docs.join(F.broadcast(bounded_sample(ids, "doc_id", max_docs)), "doc_id", "left_semi")
 
@@ -62,14 +62,15 @@ def judge_quality(
 ) -> DataFrame:
     """Measure each whole `text`, and decide whether it is `kept`.
 
-    Adds `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier
-    one) and `n_repeat_words` (words in a run of three that the text has twice). `base_failed` marks
-    too few words or too many repeated ones. `log_ratio` is the mean over the text's n-grams, and a
-    document that passes the base rules is kept if that reaches `threshold`. The default rejects
-    n-grams that are a quarter less likely in trusted text, as good documents scatter around 0.
+    Adds `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an
+    earlier one) and `n_repeat_words` (words in a run of three that the text has twice).
+    `base_failed` marks too few words or too many repeated ones. `log_ratio` is the mean over the
+    text's n-grams, and a document that passes the base rules is kept if that reaches `threshold`.
+    The default rejects n-grams that are a quarter less likely in trusted text, as good documents
+    scatter around 0.
 
-    A null text is empty, with a ratio of 0. Every row is judged by its text alone. Other columns are
-    kept, unless they are named like a result.
+    A null text is empty, with a ratio of 0. Every row is judged by its text alone. Other columns
+    are kept, unless they are named like a result.
     """
     rows = wrapped(docs, text=F.ifnull("text", F.lit("")))
     for name, value in (("words", words("text")), ("triples", _triples()), ("tokens", _tokens())):
@@ -120,7 +121,7 @@ def _mean_ratio(log_ratios: Sequence[float]) -> Column:
 
 
 def _triples() -> Column:
-    """Every run of three `words` followed by its place, sorted, which brings equal runs together."""
+    """Every run of three `words` followed by its place, sorted to bring equal runs together."""
 
     def triple(word: Column, place: Column) -> Column:
         following = (F.get("words", place + step) for step in (1, 2))

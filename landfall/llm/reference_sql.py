@@ -11,7 +11,9 @@ _WORDS = r"""
 
 PASSAGE_REMOVALS = f"""
 WITH docs AS MATERIALIZED ({_WORDS}),
-places AS (SELECT row_id, doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+places AS (
+    SELECT row_id, doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs
+),
 windows AS (
     SELECT row_id, doc_id, place, string_agg(word, ' ') OVER ahead AS passage
     FROM places

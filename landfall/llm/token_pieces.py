@@ -61,7 +61,8 @@ class _Encoder:
         """The ids of all texts, one text after another, and how many each has."""
         if self._by_word:
             words = Words.of(texts)
-            spelled = self._cached(words.vocabulary.to_numpy(zero_copy_only=False)).take(words.codes)
+            distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+            spelled = self._cached(distinct).take(words.codes)
             by_text = pa.ListArray.from_arrays(offsets_of(words.counts), spelled)
             encoded = pc.binary_join(by_text, b"").to_pylist()
         else:

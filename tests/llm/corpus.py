@@ -37,7 +37,9 @@ def prose(length: int, seed: int, vocabulary: int = 5000) -> str:
 
 def to_arrow(name: str, rows) -> pa.Table:
     """Rows as tuples, which may leave out the last columns."""
-    return pa.Table.from_pylist([dict(zip(TABLES[name], row)) for row in rows], pa.schema(TABLES[name]))
+    return pa.Table.from_pylist(
+        [dict(zip(TABLES[name], row)) for row in rows], pa.schema(TABLES[name])
+    )
 
 
 def table(spark, name: str, rows):

@@ -15,7 +15,9 @@ SCHEDULES = "source string, weights array<double>"
 
 def plan(spark, docs, schedules, **options):
     docs = with_clashing_columns(spark.createDataFrame(docs, DOCS), "key", "lane", "target")
-    return plan_curriculum(docs, spark.createDataFrame(list(schedules.items()), SCHEDULES), **options)
+    return plan_curriculum(
+        docs, spark.createDataFrame(list(schedules.items()), SCHEDULES), **options
+    )
 
 
 def test_the_mix_follows_the_schedules_over_time(spark):
@@ -49,7 +51,9 @@ def test_excess_is_reshared_until_no_source_is_over_its_limit(spark):
 def test_odd_sizes_weights_and_ids(spark):
     docs = [(1, "a", 5), (1, "a", 5), (None, "a", 5), (2, "a", None), (3, "a", -4), (4, "empty", 0)]
     docs += [(5, "unlisted", 5), (6, "unwanted", 5), (7, "blank", 5)]
-    schedules = {"a": [1.0, None], "empty": [1.0], "unwanted": [-1.0], "blank": None, "absent": [9.0]}
+    schedules = {
+        "a": [1.0, None], "empty": [1.0], "unwanted": [-1.0], "blank": None, "absent": [9.0]
+    }
     rows = plan(spark, docs, schedules).select("doc_id", "taken", "lane").collect()
     taken = [(1, 10), (1, 10), (None, 10), *((n, 0) for n in range(2, 8))]
     assert_same_rows(rows, [(*row, "mine") for row in taken])

@@ -28,7 +28,9 @@ def segmentations(spelled: bytes, spellings: list[bytes]):
         yield []
     for piece, spelling in enumerate(spellings):
         if spelled.startswith(spelling):
-            yield from ([piece, *rest] for rest in segmentations(spelled[len(spelling) :], spellings))
+            yield from (
+                [piece, *rest] for rest in segmentations(spelled[len(spelling) :], spellings)
+            )
 
 
 def paths(word: str, pieces: Pieces, scores: np.ndarray):
@@ -95,4 +97,6 @@ def test_query_counts_the_training_fold_and_improves_on_held_out_texts(spark, ti
     given = with_every_byte(read_vocabulary(tokenizer_file(queries.LATTICE_VOCABULARY)))
     words = pa.array([word for doc in held_out for word in docs[doc][:-1]])
     unfitted = Lattices(words, Pieces(list(given)), np.log(list(given.values()))).log_likelihoods
-    assert 0 > sum(row.score for row in result if row.held_out) > 0.8 * unfitted.sum() / math.log(10)
+    assert 0 > sum(
+        row.score for row in result if row.held_out
+    ) > 0.8 * unfitted.sum() / math.log(10)

@@ -48,7 +48,8 @@ def test_furniture_goes_in_any_layout(spark, tree):
     pages = [
         f"<header>{OTHER}</header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header>"
         f'<p>{LONG}<div class="ad-slot">{OTHER}</div><p>End.</p><section id="comments">'
-        f"<article>{OTHER}</article></section></article><p>{OTHER}</p></main><aside>{OTHER}</aside>",
+        f"<article>{OTHER}</article></section></article><p>{OTHER}</p></main>"
+        f"<aside>{OTHER}</aside>",
         f'<body class="sidebar"><div class="has-sidebar"><p class="cookieNotice">{OTHER}'
         f'<div class="post"><h1>Title</h1><p>{LONG}</p><p hidden>{OTHER}</p><p>End.</p></div>'
         f'<form>{OTHER}</form><div class="comment"><div class="content">{OTHER}</div></div>',
@@ -89,4 +90,6 @@ def test_query_returns_every_article(spark, sample_dir):
 
 def test_no_pages(spark, tmp_path):
     assert queries.page_texts(spark, write_tables(tmp_path)).collect() == []
-    assert main_text.fit_block_tree(main_text.markup_labelled_blocks(table(spark, "pages", []))) is True
+    assert main_text.fit_block_tree(
+        main_text.markup_labelled_blocks(table(spark, "pages", []))
+    ) is True

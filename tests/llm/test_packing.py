@@ -12,7 +12,14 @@ from landfall.llm.bin_plan import best_fit_decreasing, plan_bins, reduce_by_domi
 from landfall.llm.packing import pack_pieces
 from landfall.llm.token_pieces import tokenize_into_pieces
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, prose, read_rows, table, tokenizer_file, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    prose,
+    read_rows,
+    table,
+    tokenizer_file,
+    with_clashing_columns,
+)
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
@@ -46,7 +53,9 @@ def fewest_bins(lengths, capacity):
         options = []
         for at, length in enumerate(left):
             bins, load = best(left[:at] + left[at + 1 :])
-            options.append((bins, load + length) if load + length <= capacity else (bins + 1, length))
+            options.append(
+                (bins, load + length) if load + length <= capacity else (bins + 1, length)
+            )
         return min(options, default=(0, capacity))
 
     return best(tuple(sorted(lengths)))[0]
@@ -101,7 +110,9 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, file):
     rows = [*enumerate(texts), (None, "no id"), (3, "one"), (20, "a " * 64)]
     docs = with_clashing_columns(table(spark, "documents", rows), "ids", "length")
     pieces = tokenize_into_pieces(docs, tokenizer_file(file), 1, 64).collect()
-    assert_same_rows([(*row[:4], bytes(row.ids)) for row in pieces], expected_pieces(rows, file, 64))
+    assert_same_rows(
+        [(*row[:4], bytes(row.ids)) for row in pieces], expected_pieces(rows, file, 64)
+    )
 
 
 def test_every_row_is_placed_when_one_length_is_hot(spark):
@@ -121,5 +132,7 @@ def test_no_pieces_and_unfit_pieces(spark):
 def test_query_is_as_tight_as_can_be(spark, sample_dir):
     packed = queries.packed_sequences(spark, sample_dir).collect()
     expected = expected_pieces(read_rows(sample_dir, "documents"), queries.PACKING_TOKENIZER, 4096)
-    assert_same_rows([row[:5] for row in packed], [(*row[:4], zlib.crc32(row[4])) for row in expected])
+    assert_same_rows(
+        [row[:5] for row in packed], [(*row[:4], zlib.crc32(row[4])) for row in expected]
+    )
     assert sequence_count(packed, 4096) <= sum(row.length for row in packed) // 4096 + 2

@@ -14,7 +14,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts |= {65: prose(6000, seed=65, vocabulary=300), None: prose(80, seed=66, vocabulary=300)}
     texts |= dict(enumerate(ODD_TEXTS, 70))
     rows = [(n, text, None, ("a", "b", None)[(n or 0) % 3], None) for n, text in texts.items()]
-    folder = write_tables(tmp_path, documents=rows + rows[5:6], labels=[(n, 1, 0) for n in range(40)])
+    folder = write_tables(
+        tmp_path, documents=rows + rows[5:6], labels=[(n, 1, 0) for n in range(40)]
+    )
 
     docs = with_clashing_columns(read_table(spark, folder, "documents"), "kept", "size", "n_words")
     columns, outputs = docs.dtypes, []

@@ -13,7 +13,9 @@ def turns(conversations):
 
 def formatted(spark, chosen, rejected, **options):
     sides = (table(spark, "conversations", rows) for rows in (chosen, rejected))
-    result = format_preferences(*(with_clashing_columns(s, "side", "chosen") for s in sides), **options)
+    result = format_preferences(
+        *(with_clashing_columns(s, "side", "chosen") for s in sides), **options
+    )
     assert "Python" not in plan_of(result)
     return {row.conv_id: row for row in result.collect()}
 
@@ -59,7 +61,9 @@ def test_nulls_ties_repeats_and_long_texts(spark):
 def test_another_template(spark):
     template = ChatTemplate(opening="", after_role=": ", closing="</s>", separator="")
     row = formatted(spark, turns({1: [ASK, YES]}), turns({1: [ASK, NO]}), template=template)[1]
-    assert (row.prompt, masked(row, "rejected"), row.problem) == ("user: Tea? 😀</s>", ["No.</s>"], None)
+    assert (
+        row.prompt, masked(row, "rejected"), row.problem
+    ) == ("user: Tea? 😀</s>", ["No.</s>"], None)
 
 
 def test_no_conversations(spark):

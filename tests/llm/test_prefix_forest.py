@@ -16,7 +16,9 @@ def recall(found, vectors, query_ids):
         cosines[query] = -INF
         rows = sorted((row for row in found if row.query_id == query), key=lambda row: row.rank)
         assert [row.rank for row in rows] == [1, 2, 3, 4, 5]
-        assert np.allclose([row.score for row in rows], cosines[[row.vec_id for row in rows]], 0, 1e-12)
+        assert np.allclose(
+            [row.score for row in rows], cosines[[row.vec_id for row in rows]], 0, 1e-12
+        )
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in rows} & set(np.argsort(-cosines)[:5]))
     return hits / (5 * len(query_ids))

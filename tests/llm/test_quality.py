@@ -26,7 +26,9 @@ def test_the_ratio_by_hand(spark):
     rows = judged.orderBy("doc_id").collect()
     expected = [math.log(2 / 1.5), math.log(1 / 1.5), 0]
     assert [row.log_ratio for row in rows] == pytest.approx(expected, abs=1e-4)
-    assert [(row.kept, row.words) for row in rows] == [(True, "mine"), (False, "mine"), (False, "mine")]
+    assert [(row.kept, row.words) for row in rows] == [
+        (True, "mine"), (False, "mine"), (False, "mine")
+    ]
 
 
 def test_accuracy_on_held_out_labels(spark, sample_dir):
@@ -40,13 +42,17 @@ def test_accuracy_on_held_out_labels(spark, sample_dir):
 
 def test_a_corpus_without_junk_is_kept(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    judged = queries.judge_against_labels(trusted_documents(docs, labels), labels.where("doc_id < 300"))
+    judged = queries.judge_against_labels(
+        trusted_documents(docs, labels), labels.where("doc_id < 300")
+    )
     assert judged.where("NOT base_failed AND NOT kept").isEmpty()
 
 
 def test_without_labels_only_the_base_rules_decide(spark):
     docs = table(spark, "documents", [(1, prose(49, seed=1)), (2, prose(50, seed=2))])
-    judged = queries.judge_against_labels(docs, table(spark, "labels", [(None, 1, 0), (2, None, None)]))
+    judged = queries.judge_against_labels(
+        docs, table(spark, "labels", [(None, 1, 0), (2, None, None)])
+    )
     assert dict(judged.select("doc_id", "kept").collect()) == {1: False, 2: True}
 
 
@@ -58,8 +64,12 @@ def test_the_trusted_sample_is_bounded(spark):
 
 
 def test_measures_agree_with_sql(spark, sample_dir, tmp_path):
-    texts = [*ODD_TEXTS, "a b c a b c", "a a a a", "a b", "x\n \n \nx\nx \n<#>\r\nx", "ha " * 50_000]
-    texts += [prose(100_000, seed=1, vocabulary=90), f"{prose(25, 1)} {prose(50, 2)} {prose(25, 1)}"]
+    texts = [
+        *ODD_TEXTS, "a b c a b c", "a a a a", "a b", "x\n \n \nx\nx \n<#>\r\nx", "ha " * 50_000
+    ]
+    texts += [
+        prose(100_000, seed=1, vocabulary=90), f"{prose(25, 1)} {prose(50, 2)} {prose(25, 1)}"
+    ]
     odd_dir = write_tables(tmp_path, documents=[*enumerate(texts), (None, "no id"), (3, "one")])
     for folder in (sample_dir, odd_dir):
         result = queries.quality_verdicts(spark, folder)

@@ -25,7 +25,9 @@ def brute_force(rows, window):
         for passage in windows(text) if doc_id is not None else ():
             first[passage] = min(first.get(passage, doc_id), doc_id)
     for doc_id, text in rows:
-        starts = [at for at, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        starts = [
+            at for at, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id
+        ]
         gone = {start + step for start in starts for step in range(window)}
         kept = [word for at, word in enumerate(split(text)) if at not in gone]
         yield doc_id, len(split(text)), len(gone), kept, sorted(gone)
@@ -48,7 +50,9 @@ def test_a_window_is_found_at_every_shift_and_one_word_less_is_not(spark, monkey
     rows = []
     for n in range(441):
         passage = prose(window - (n % 10 == 9), seed=n)
-        rows += [(n, f"{prose(n % 21, 1000 + n)} {passage}"), (999 - n, f"{'x ' * (n // 21)}{passage}")]
+        rows += [
+            (n, f"{prose(n % 21, 1000 + n)} {passage}"), (999 - n, f"{'x ' * (n // 21)}{passage}")
+        ]
     result = remove_repeated_passages(table(spark, "documents", rows), window)
     assert_same_rows(outcome(result), brute_force(rows, window))
 
@@ -68,7 +72,9 @@ def test_layout_and_other_columns_stay(spark):
     rows = [(1, " a b c\n"), (2, "x\n\na b\tc y\tz\n"), (3, None)]
     docs = with_clashing_columns(table(spark, "documents", rows), "block", "N_WORDS")
     result = remove_repeated_passages(docs, window=3).orderBy("doc_id").collect()
-    assert [(row.text, row.n_words) for row in result] == [(" a b c\n", 3), ("x\n\ny\tz\n", 6), (None, 0)]
+    assert [(row.text, row.n_words) for row in result] == [
+        (" a b c\n", 3), ("x\n\ny\tz\n", 6), (None, 0)
+    ]
     assert {(row.block, row.row, row["a.b"]) for row in result} == {("mine",) * 3}
 
 

@@ -33,7 +33,9 @@ def test_templates_carry_labels_to_unseen_urls(spark):
         **{f"https://e.test/{n}f3a9c0d41be77aa": ("/{id}", "allow") for n in range(3)},
         **{f"https://f.test/{x}/{n}": ("/*/{n}", "allow") for x in "xy" for n in range(3)},
     }
-    pages = with_clashing_columns(table(spark, "pages", enumerate(expected)), "shape", "host", "bad")
+    pages = with_clashing_columns(
+        table(spark, "pages", enumerate(expected)), "shape", "host", "bad"
+    )
     rules = [Rule(ALLOW, "a.test", "/ads/permitted")]
     rows = judge_urls(pages, spark.createDataFrame(labelled, LABELLED), rules).collect()
     assert {row.url: (row.template, row.verdict) for row in rows} == expected
@@ -45,7 +47,13 @@ def test_rules_and_odd_urls(spark, tmp_path):
     cases = [
         (None, "", "", None, "allow"),
         ("example.org/es/1", "", "", None, "allow"),
-        ("http://WWW.Example.ORG/es/1?a=/b#c", "www.example.org", "/es/1", "example.org/es/", "block"),
+        (
+            "http://WWW.Example.ORG/es/1?a=/b#c",
+            "www.example.org",
+            "/es/1",
+            "example.org/es/",
+            "block",
+        ),
         ("http://example.org/en/15", "example.org", "/en/15", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
