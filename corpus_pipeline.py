@@ -63,7 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _neutral(docs: DataFrame) -> DataFrame:
     """Rename the columns that are only carried along, so that no result replaces one of them."""
-    names = (name if name in _READ_COLUMNS else f"carried_{n}" for n, name in enumerate(docs.columns))
+    names = (
+        name if name in _READ_COLUMNS else f"carried_{n}" for n, name in enumerate(docs.columns)
+    )
     return docs.toDF(*names)
 
 
