@@ -3,7 +3,8 @@
 Weather and climate change show at all nearby stations alike, but a fault shows at one. A station's
 anomalies less those of its neighbours should therefore be flat, and a step in that difference is a
 *break*. Each pass looks for one more break between those known, measures all of them again
-against the neighbours as corrected so far, and drops those that no longer hold.
+against the neighbours as corrected so far, and drops those that no longer hold. Passes go on around
+the stations that changed, until none does.
 """
 
 from collections.abc import Callable
@@ -36,17 +37,26 @@ HOMOGENIZED_SERIES = Table(
 # The first month at each new level, and the degrees by which the level rose.
 LEVEL_SHIFTS = Table(TEMPERATURE, "level_shifts", columns(_STATION_MONTH, shift=DOUBLE))
 
+_STATE = (
+    "id bigint, breaks array<struct<month_no: int, shift: double>>, left array<array<int>>, "
+    "changed boolean, frozen boolean"
+)
+
 
 @dataclass(frozen=True)
 class BreakRules:
-    """What it takes to call a step a break."""
+    """What it takes to call a step a break.
+
+    A month that lies over `outlier_degrees` from the median of the `outlier_months` around it is a
+    lone outlier, and counts as that median. A lasting run moves the median, however far out it is.
+    """
 
     neighbours: int = 8
     min_months: int = 18
     min_shift: float = 1.0
     min_t_statistic: float = 6.0
-    max_anomaly: float = 10.0
-    max_passes: int = 5
+    outlier_degrees: float = 5.0
+    outlier_months: int = 9
 
 
 def homogenize(warehouse: Warehouse, readings: DataFrame, rules: BreakRules = BreakRules()) -> None:
@@ -81,23 +91,44 @@ def find_breaks(stations: DataFrame, rules: BreakRules) -> DataFrame:
     # Each station is listed with its own neighbours, so that one join fetches all their series.
     pairs = materialize(near.union(eligible.select("id", "id")))
 
-    breaks = stations.limit(0).select("id", _no_breaks().alias("breaks"))
+    state = stations.sparkSession.createDataFrame([], _STATE).limit(0)
     involved, open_pairs = stations, pairs
-    for passes_done in range(rules.max_passes):
-        if passes_done:
-            involved, open_pairs = _around_breaks(stations, pairs, breaks)
-        differences = _differences(join_lookup(involved, breaks, ["id"]), open_pairs, rules)
-        before, breaks = breaks, materialize(_measure(_split_segments(differences, rules), rules))
-        if _same_months(before, breaks):
-            break
-    return breaks
-
-
-def _around_breaks(
-    stations: DataFrame, pairs: DataFrame, breaks: DataFrame
+    while True:
+        known = join_lookup(involved, state.select("id", "breaks"), ["id"])
+        differences = _without_outliers(_differences(known, open_pairs, rules), rules)
+        found = _measure(_split_segments(differences, rules), rules)
+        state = materialize(_advanced(state, open_pairs, found))
+        if (changed := state.where("changed")).isEmpty():
+            return state.where(F.size("breaks") > 0).select("id", "breaks")
+        involved, open_pairs = _around(stations, pairs, changed)
+
+
+def _advanced(state: DataFrame, open_pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Give the stations that a pass has judged the breaks that it `found`.
+
+    A station that comes back to break months which it has `left` before is frozen there. So no
+    station can swing for ever, and the passes end.
+    """
+    judged = open_pairs.where("id = neighbour").join(found, "id", "left")
+    latest = judged.select("id", F.ifnull("breaks", F.array()).alias("latest"))
+    before, left = F.ifnull("breaks", F.array()), F.ifnull("left", F.array())
+    after = F.when(F.col("frozen"), before).otherwise(F.ifnull("latest", before))
+    changed = after["month_no"] != before["month_no"]
+    advanced = state.join(latest, "id", "full").select(
+        "id",
+        after.alias("breaks"),
+        F.when(changed, F.array_append(left, before["month_no"])).otherwise(left).alias("left"),
+        changed.alias("changed"),
+        F.array_contains(left, after["month_no"]).alias("frozen"),
+    )
+    return advanced.where(F.size("left") > 0)
+
+
+def _around(
+    stations: DataFrame, pairs: DataFrame, changed: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The stations and pairs of the comparisons that a correction can change."""
-    corrected = breaks.select(F.col("id").alias("neighbour"))
+    """The stations and pairs of the comparisons that the `changed` stations take part in."""
+    corrected = changed.select(F.col("id").alias("neighbour"))
     affected = join_lookup(pairs, corrected, ["neighbour"], "left_semi")
     open_pairs = materialize(pairs.join(affected.select("id"), "id", "left_semi"))
     needed = open_pairs.select(F.col("neighbour").alias("id")).distinct()
@@ -151,7 +182,6 @@ def _differences(stations: DataFrame, pairs: DataFrame, rules: BreakRules) -> Da
         salted_join(pairs, series, ["neighbour"], "inner")
         .repartition("id")
         .select("*", F.posexplode("months").alias("place", "month_no"))
-        .where(F.abs(anomaly) <= rules.max_anomaly)
         .groupBy("id", "month_no")
         .agg(
             F.max(F.when(is_own, F.get("segments", "place"))).alias("segment"),
@@ -164,6 +194,18 @@ def _differences(stations: DataFrame, pairs: DataFrame, rules: BreakRules) -> Da
     )
 
 
+def _without_outliers(differences: DataFrame, rules: BreakRules) -> DataFrame:
+    reach = rules.outlier_months // 2
+    around = Window.partitionBy("id").orderBy("month_no").rowsBetween(-reach, reach)
+    median = F.get("nearby", (F.size("nearby") / 2).cast("int"))
+    is_lone = F.abs(F.col("difference") - median) > rules.outlier_degrees
+    return (
+        differences.withColumn("nearby", F.sort_array(F.collect_list("difference").over(around)))
+        .withColumn("difference", F.when(is_lone, median).otherwise(F.col("difference")))
+        .drop("nearby")
+    )
+
+
 def _split_segments(differences: DataFrame, rules: BreakRules) -> DataFrame:
     """Mark as `after_split` the months that follow a segment's clearest step, if it is clear."""
     segment = ["id", "segment"]
@@ -209,7 +251,3 @@ def _adjustment(month_no: Column) -> Column:
     """What a month needs to reach the latest level: the sum of all shifts that came after it."""
     later = F.filter("breaks", lambda known: known.month_no > month_no)
     return F.zeroifnull(F.aggregate(later, F.lit(0.0), lambda total, known: total + known["shift"]))
-
-
-def _no_breaks() -> Column:
-    return F.array().cast("array<struct<month_no: int, shift: double>>")

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from itertools import cycle
 
 import pytest
 
@@ -20,8 +21,15 @@ PLANTED = [
     ("S5", date(2004, 5, 1), -1.5),
 ]
 
+# A huge shift, and a zigzag whose shrinking steps come to light only one after another.
+HARD = [
+    ("S2", date(2005, 1, 1), 15.0),
+    *(("S9", date(1992 + 2 * n, 1, 1), (-1) ** n * 1.5 * 1.5 ** (7 - n)) for n in range(8)),
+]
+
 
-def test_planted_shifts_are_removed_and_shared_warming_is_kept(spark, warehouse):
+@pytest.mark.parametrize("planted", [PLANTED, HARD], ids=["common", "hard"])
+def test_planted_shifts_are_removed_and_shared_warming_is_kept(spark, warehouse, planted):
     rng = random.Random(4)
     rows, truth = [], {}
     for month in Month(1990, 1).through(Month(2009, 12)):
@@ -30,7 +38,7 @@ def test_planted_shifts_are_removed_and_shared_warming_is_kept(spark, warehouse)
         for number in range(12):
             city = f"S{number}"
             truth[city, day] = number + regional + rng.gauss(0, 0.3)
-            error = sum(-shift for name, start, shift in PLANTED if name == city and day < start)
+            error = sum(-shift for name, start, shift in planted if name == city and day < start)
             wrong_unit = 40 * ((number, *month) == (7, 2008, 1))
             value, place = truth[city, day] + error + wrong_unit, (f"45.{number:02d}N", "2.00E")
             if rng.random() < 0.97:
@@ -38,20 +46,37 @@ def test_planted_shifts_are_removed_and_shared_warming_is_kept(spark, warehouse)
     homogenize(warehouse, to_readings(frame(spark, "city_temperatures", rows)))
 
     found = sorted(warehouse.read(LEVEL_SHIFTS).select("city", "month", "shift").collect())
-    assert [row.city for row in found] == [city for city, _, _ in PLANTED]
-    for row, (_, start, shift) in zip(found, PLANTED):
+    assert [row.city for row in found] == [city for city, _, _ in planted]
+    for row, (_, start, shift) in zip(found, planted):
         assert abs((row.month - start).days) <= 62
         assert row.shift == pytest.approx(shift, abs=0.2)
 
     series = warehouse.read(HOMOGENIZED_SERIES).collect()
     assert len(series) == len(rows)
-    assert {row.city for row in series if row.adjustment} == {"S0", "S1", "S5"}
+    assert {row.city for row in series if row.adjustment} == {city for city, _, _ in planted}
     errors = [
         abs(row.corrected_temp - truth[row.city, row.month]) for row in series if row.adjustment
     ]
     assert sum(errors) / len(errors) < 0.15
 
 
+def test_a_station_that_swings_between_two_answers_is_frozen(spark, warehouse, monkeypatch):
+    answers = cycle([24010, 24020])
+
+    def swinging(differences, rules):
+        found = f"array(named_struct('month_no', {next(answers)}, 'shift', 2D)) AS breaks"
+        return differences.select("id").distinct().selectExpr("id", found)
+
+    monkeypatch.setattr("landfall.climate.homogenize._measure", swinging)
+    rows = [
+        reading(date(*month, 1).isoformat(), 1.0, f"S{number}", at=(f"4{number}N", "2E"))
+        for month in Month(2000, 1).through(Month(2002, 12))
+        for number in range(4)
+    ]
+    homogenize(warehouse, to_readings(frame(spark, "city_temperatures", rows)))
+    assert warehouse.read(LEVEL_SHIFTS).select("month").collect() == [(date(2000, 11, 1),)] * 4
+
+
 def test_stations_that_cannot_be_judged_are_published_whole(spark, awkward_dir):
     series = queries.homogenize_station_series(spark, awkward_dir)
     assert_same_rows(
