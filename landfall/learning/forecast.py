@@ -2,6 +2,7 @@
 
 A single state's days are too noisy to show the weekly and yearly rhythm, which all states share.
 The national total is therefore forecast first, and then split by each state's recent share.
+All history is used, with weights that fade with age.
 """
 
 from datetime import date, timedelta
@@ -18,6 +19,7 @@ from landfall.session import materialize
 _YEAR = 364
 _RECENT = 28
 _SHARE_HALF_LIFE_DAYS = 90
+_RHYTHM_HALF_LIFE_DAYS = _YEAR
 
 
 def forecast_daily_arrivals(
@@ -32,9 +34,7 @@ def forecast_daily_arrivals(
         .groupBy(F.col("i94addr").alias("state_code"), F.col("arrival_date").alias("day"))
         .agg(F.count("*").alias("actual"))
     )
-    history = counts.withColumn("ago", F.datediff(F.lit(first_day), "day")).where(
-        F.col("ago").between(1, _YEAR + _RECENT)
-    )
+    history = counts.withColumn("ago", F.datediff(F.lit(first_day), "day"))
     horizon = each_day(first_day, first_day + timedelta(days - 1)).alias("day")
     forecast = F.col("level") * F.col("weekday_factor") * F.col("share")
     return (
@@ -54,41 +54,54 @@ def forecast_daily_arrivals(
 
 
 def _national_level(history: DataFrame, horizon: Column) -> DataFrame:
-    """The expected daily total, weekday aside: the same week a year before, times growth since.
+    """The expected daily total, weekday aside: the recent weeks, moved as in every earlier year.
 
     Without a year of history to compare with, it is the mean of the recent weeks.
     """
     ago = F.col("ago")
-    recent, year_before = total_if(ago <= _RECENT, "actual"), total_if(ago > _YEAR, "actual")
-    days_seen = F.count_distinct(F.when(ago > _YEAR, ago))
-    trend = history.agg(
-        (recent / F.least(F.max(ago), F.lit(_RECENT))).alias("recent_level"),
-        F.when(days_seen >= 0.75 * _RECENT, F.try_divide(recent, year_before)).alias("growth"),
+    recent_level = total_if(ago <= _RECENT, "actual") / F.least(F.max(ago), F.lit(_RECENT))
+    same_weeks = (
+        history.where((ago > _YEAR) & ((ago - 1) % _YEAR < _RECENT))
+        .groupBy(F.floor(ago / _YEAR).alias("years"))
+        .agg((F.sum("actual") / _RECENT).alias("start"), F.count_distinct(ago).alias("days_seen"))
+        .where(F.col("days_seen") >= 0.75 * _RECENT)
     )
-    same_week = (
-        history.withColumn("offset", F.explode(F.sequence(F.lit(_YEAR - 3), F.lit(_YEAR + 3))))
-        .groupBy(F.date_add("day", "offset").alias("day"))
-        .agg((F.sum("actual") / 7).alias("year_before"))
+    fading = _fading(F.col("years") * _YEAR, _RHYTHM_HALF_LIFE_DAYS)
+    ahead = (F.col("years") * _YEAR - F.col("offset")).cast("int")
+    seasons = (
+        history.withColumn("offset", F.explode(F.sequence(F.lit(-3), F.lit(3))))
+        .withColumn("years", F.ceil((ago + F.col("offset")) / _YEAR))
+        .groupBy("years", F.date_add("day", ahead).alias("day"))
+        .agg((F.sum("actual") / 7).alias("then"))
+        .join(same_weeks, "years")
+        .groupBy("day")
+        .agg(F.try_divide(*(F.sum(fading * F.col(n)) for n in ("then", "start"))).alias("season"))
     )
-    level = F.coalesce(F.col("growth") * F.col("year_before"), "recent_level")
-    days = trend.select("*", horizon).join(same_week, "day", "left")
+    level = F.col("recent_level") * F.ifnull("season", F.lit(1.0))
+    days = history.agg(recent_level.alias("recent_level")).select("*", horizon)
+    days = days.join(seasons, "day", "left")
     return days.select("day", level.alias("level"))
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    factor = 7 * F.col("arrivals") / history.agg(F.sum("actual")).scalar()
+    faded = F.sum(F.col("actual") * _fading(F.col("ago"), _RHYTHM_HALF_LIFE_DAYS))
+    factor = F.try_divide(7 * F.col("faded"), history.agg(faded).scalar())
     return (
         history.groupBy(F.weekday("day").alias("weekday"))
-        .agg(F.sum("actual").alias("arrivals"))
+        .agg(faded.alias("faded"))
         .select("weekday", factor.alias("weekday_factor"))
     )
 
 
 def _state_shares(history: DataFrame) -> DataFrame:
-    faded = F.sum(F.col("actual") * F.pow(0.5, F.col("ago") / _SHARE_HALF_LIFE_DAYS))
-    share = F.col("faded") / history.agg(faded).scalar()
+    faded = F.sum(F.col("actual") * _fading(F.col("ago"), _SHARE_HALF_LIFE_DAYS))
+    share = F.try_divide("faded", history.agg(faded).scalar())
     return (
         history.groupBy("state_code")
         .agg(faded.alias("faded"))
         .select("state_code", share.alias("share"))
     )
+
+
+def _fading(days: Column, half_life: int) -> Column:
+    return F.pow(0.5, days / half_life)

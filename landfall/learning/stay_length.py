@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.learning.convergence import MAX_ITERATIONS, report_if_unsettled
 from landfall.learning.features import age_band, hashed, split_for_training
 from landfall.model.entries import usable_stay
 from landfall.session import materialize
@@ -33,10 +34,12 @@ def train(training: DataFrame, model_path: str) -> bool:
         weightCol="entries",
         regParam=_PRIOR_ENTRIES * spread / entries,
         standardization=False,
-        maxIter=40,
+        maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
-    Pipeline(stages=[hashed(FEATURES), regression]).fit(cells).write().save(model_path)
+    model = Pipeline(stages=[hashed(FEATURES), regression]).fit(cells)
+    report_if_unsettled("stay length", model.stages[-1].summary.totalIterations)
+    model.write().save(model_path)
     return True
 
 

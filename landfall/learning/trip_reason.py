@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.learning.convergence import MAX_ITERATIONS, report_if_unsettled
 from landfall.learning.features import age_band, hashed, split_for_training, stay_band
 from landfall.schemas import TRIP_REASONS
 from landfall.session import materialize
@@ -34,11 +35,13 @@ def train(training: DataFrame, model_path: str) -> bool:
         weightCol="entries",
         regParam=_PRIOR_ENTRIES / entries,
         standardization=False,
-        maxIter=30,
+        maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
     smoothed = cells.unionByName(smoothing, allowMissingColumns=True)
-    Pipeline(stages=[hashed(FEATURES), regression]).fit(smoothed).write().save(model_path)
+    model = Pipeline(stages=[hashed(FEATURES), regression]).fit(smoothed)
+    report_if_unsettled("trip reason", model.stages[-1].summary.totalIterations)
+    model.write().save(model_path)
     return True
 
 

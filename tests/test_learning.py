@@ -9,6 +9,7 @@ import pytest
 
 from landfall.learning import queries
 from landfall.learning.climate_types import CLIMATE_TYPES, cluster_stations
+from landfall.learning.convergence import MAX_ITERATIONS, ConvergenceWarning, report_if_unsettled
 from landfall.learning.forecast import forecast_daily_arrivals
 from landfall.learning.segments import segment_visitors
 from landfall.model.entries import read_entries, to_entries
@@ -17,6 +18,8 @@ from landfall.sources.inputs import read_input
 from tests.building import FEBRUARY, frame, reading, record, sas, write_inputs
 from tests.comparing import ask, assert_same_rows
 
+pytestmark = pytest.mark.filterwarnings("error::landfall.learning.convergence.ConvergenceWarning")
+
 KNOWN_STATE = "(SELECT code FROM state_codes WHERE code = i94addr AND code <> '99')"
 
 
@@ -107,6 +110,22 @@ def test_the_forecast_ignores_later_entries(spark, awkward_dir):
     assert_same_rows(with_later, without)
 
 
+def test_an_entry_from_years_before_moves_the_forecast(spark):
+    def forecast(*records):
+        entries = to_entries(frame(spark, "raw_arrivals", records))
+        states = frame(spark, "state_codes", [("NY", "Newark")])
+        rows = forecast_daily_arrivals(entries, states, date(2016, 1, 11)).collect()
+        return sum(row.forecast for row in rows)
+
+    old = record(2, arrdate=sas(2014, 6, 1), i94addr="NY")
+    assert forecast(record(1)) == 0 < forecast(record(1), old)
+
+
+def test_a_fit_that_uses_all_its_iterations_is_reported():
+    with pytest.warns(ConvergenceWarning):
+        report_if_unsettled("made-up", MAX_ITERATIONS)
+
+
 def test_six_climate_types_explain_most_of_the_profiles(spark, warehouse, sample_dir):
     profiles = {
         tuple(station.values()): np.array(normals)
