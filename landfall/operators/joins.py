@@ -40,6 +40,14 @@ def join_lookup(
     return salted_join(rows, lookup, keys, how)
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows that include all with one of the `keys`: just those, if that takes no shuffle.
+
+    Put before a join or sort, it makes the cost of a small change independent of the table's size.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, fit `spark.sql.autoBroadcastJoinThreshold`."""
     width = sum(_width(F.col(field.name), field.dataType) for field in rows.schema)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import decode_sas_date, stay_days
+from landfall.functions.dates import decode_sas_date, extract_name, join_date, split_date, stay_days
 from landfall.functions.values import admission_number, or_unknown
-from landfall.operators.joins import join_as_of, join_lookup
+from landfall.operators.joins import join_as_of, join_lookup, narrowed_to
 from landfall.operators.ranking import dedup_keep_first
 from landfall.schemas import DATE, LATE_DEPARTURES, LONG, PERIOD, RECORD_ORIGIN, columns, pick
 from landfall.session import materialize, run_together
-from landfall.sources.merge import upsert
-from landfall.sources.tables import IMMIGRATION
+from landfall.sources.merge import replace_rows, upsert
+from landfall.sources.tables import IMMIGRATION, US_ENTRIES
 from landfall.sources.warehouse import Table, Warehouse
 
 _NOTICE = pick(LATE_DEPARTURES, "received_at", "notice_id")
@@ -50,40 +50,74 @@ def merge_notices(warehouse: Warehouse, notices: DataFrame) -> None:
     Of an entry's notices, in this merge or an earlier one, the one received last counts. A match
     is never undone, so store a month's entries before merging its notices.
     """
-    keyed = notices.select(
+    matches = _match(notices, warehouse.read(STAYS))
+    run_together(
+        warehouse.spark,
+        lambda: _merge_stays(warehouse, _closed_stays(matches)),
+        lambda: _set_aside(warehouse, notices, matches),
+    )
+
+
+def correct_fact(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
+    """Set departures in the fact table by the rules of `merge_notices`. Returns the closed stays.
+
+    The fact does not record its notices, so pass all that were received. Only the months in which a
+    departure changes are rewritten.
+    """
+    fact = warehouse.read(US_ENTRIES).withColumn("arrival_date", join_date("arrival"))
+    # A month holds a number once, so no position is needed to break ties.
+    stays = fact.withColumns({"extract_file": extract_name(*PERIOD), "src_pos": F.lit(0)})
+    matches = _match(notices, stays)
+    _set_aside(warehouse, notices, matches)
+
+    closed = materialize(_closed_stays(matches))
+    changed = (
+        narrowed_to(fact, closed.select("admnum"))
+        .join(closed, ["admnum", "arrival_date"])
+        .where(~join_date("departure").eqNullSafe(F.col("departure_date")))
+        .withColumns(split_date("departure_date", "departure"))
+        .withColumn("length_of_stay", stay_days("arrival_date", "departure_date"))
+    )
+    replace_rows(warehouse, US_ENTRIES, changed, ["admnum", *PERIOD])
+    return closed
+
+
+def _keyed(notices: DataFrame) -> DataFrame:
+    return notices.select(
         admission_number().alias("admnum"),
         decode_sas_date("depdate").alias("day"),
         *_NOTICE.names,
         F.struct(*LATE_DEPARTURES.names).alias("notice"),
     )
-    matches = materialize(_match(keyed.drop("notice"), warehouse.read(STAYS)))
-
-    def update_stays() -> None:
-        closed = matches.select(
-            "admnum",
-            "as_of.extract_file",
-            "as_of.src_pos",
-            F.col("as_of.day").alias("arrival_date"),
-            F.col("day").alias("departure_date"),
-            *_NOTICE.names,
-        )
-        _merge_stays(warehouse, _last_received(closed, _ENTRY))
-
-    def set_aside() -> None:
-        strays = join_lookup(keyed, matches.select(*_DEPARTURE), _DEPARTURE, "left_anti")
-        once = strays.select("notice.*").distinct()
-        known = warehouse.read(UNMATCHED_NOTICES)
-        warehouse.append(UNMATCHED_NOTICES, once.join(known, "notice_id", "left_anti"))
-
-    run_together(warehouse.spark, update_stays, set_aside)
 
 
 def _match(notices: DataFrame, stays: DataFrame) -> DataFrame:
     """The last received notice of each admission number and day, with its entry in `as_of`."""
-    departures = _last_received(notices.dropna(subset=_DEPARTURE), _DEPARTURE)
+    usable = _keyed(notices).drop("notice").dropna(subset=_DEPARTURE)
+    stays = narrowed_to(stays, usable.select("admnum"))
     arrivals = stays.select(*_ENTRY, "src_pos", F.col("arrival_date").alias("day")).dropna()
     arrivals = dedup_keep_first(arrivals, _DEPARTURE, [F.desc("src_pos")])
-    return join_as_of(departures, arrivals, ["admnum"], "day").where("as_of IS NOT NULL")
+    matched = join_as_of(_last_received(usable, _DEPARTURE), arrivals, ["admnum"], "day")
+    return materialize(matched.where("as_of IS NOT NULL"))
+
+
+def _closed_stays(matches: DataFrame) -> DataFrame:
+    closed = matches.select(
+        "admnum",
+        "as_of.extract_file",
+        "as_of.src_pos",
+        F.col("as_of.day").alias("arrival_date"),
+        F.col("day").alias("departure_date"),
+        *_NOTICE.names,
+    )
+    return _last_received(closed, _ENTRY)
+
+
+def _set_aside(warehouse: Warehouse, notices: DataFrame, matches: DataFrame) -> None:
+    strays = join_lookup(_keyed(notices), matches.select(*_DEPARTURE), _DEPARTURE, "left_anti")
+    once = strays.select("notice.*").distinct()
+    known = warehouse.read(UNMATCHED_NOTICES)
+    warehouse.append(UNMATCHED_NOTICES, once.join(known, "notice_id", "left_anti"))
 
 
 def _last_received(notices: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import iso_date
-from landfall.functions.values import floor_to, or_unknown
+from landfall.functions.values import or_unknown
 from landfall.model.lines import mark_headers, parse_lines
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import join_lookup, narrowed_to
 from landfall.operators.ranking import dedup_keep_first
 from landfall.plans.temperatures import rebuild_summary
 from landfall.schemas import LONG, STATION, TEMPERATURE_LINES, TEMPERATURES, TEXT, columns
-from landfall.session import run_together
+from landfall.session import materialize, run_together
 from landfall.sources.merge import replace_rows
+from landfall.sources.ordered_files import LINE_BITS
 from landfall.sources.tables import TEMPERATURE
 from landfall.sources.warehouse import Table, Warehouse, cluster_for_write
 
@@ -30,10 +31,15 @@ MALFORMED_LINES = Table(TEMPERATURE, "malformed_lines", _REFUSED_LINE)
 
 # The history with revisions merged in. `line_pos` is null for a row that no file has revised.
 REVISED_HISTORY = Table(
-    TEMPERATURE, "revised_history", columns(TEMPERATURES, line_pos=LONG, decade=LONG), ("decade",)
+    TEMPERATURE, "revised_history", columns(TEMPERATURES, line_pos=LONG, year=LONG), ("year",)
 )
 QUARANTINED_LINES = Table(TEMPERATURE, "quarantined_lines", _REFUSED_LINE)
 
+# Every delivered file that was merged, known by its name and content, in the order of arrival.
+MERGED_FILES = Table(
+    TEMPERATURE, "merged_files", columns(file_name=TEXT, digest=TEXT, file_no=LONG)
+)
+
 
 def load_files_strictly(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace `FILE_READINGS` with the files that have no malformed line at all.
@@ -74,8 +80,8 @@ def file_load_report(warehouse: Warehouse) -> DataFrame:
 def seed_history(warehouse: Warehouse, temperatures: DataFrame) -> None:
     """Fill `REVISED_HISTORY` with a delivered history, unless it already holds one."""
     if not warehouse.partitions(REVISED_HISTORY):
-        rows = temperatures.withColumns({"line_pos": F.lit(None), "decade": _decade()})
-        warehouse.overwrite(REVISED_HISTORY, cluster_for_write(rows, ["decade"]))
+        rows = temperatures.withColumns({"line_pos": F.lit(None), "year": _year()})
+        warehouse.overwrite(REVISED_HISTORY, cluster_for_write(rows, ["year"]))
 
 
 def merge_revisions(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -83,21 +89,28 @@ def merge_revisions(warehouse: Warehouse, lines: DataFrame) -> None:
 
     The last line for a station and date, in this merge or an earlier one, replaces all rows that
     the history has for them. Lines that cannot be used are added to `QUARANTINED_LINES`.
+
+    Lines read from delivered files are later than those of all files merged before, unless they
+    come from one of those.
     """
+    if "file_place" in lines.columns:
+        lines = _in_order_of_arrival(warehouse, lines)
     lacks_key = F.greatest(*(F.isnull(name) for name in READING_KEY))
     parsed = parse_lines(mark_headers(lines).where("NOT is_header")).withColumn(
         "defect", F.coalesce("defect", F.when(lacks_key, EMPTY_KEY_FIELD))
     )
 
     def merge() -> None:
-        latest = dedup_keep_first(parsed.where("defect IS NULL"), READING_KEY, [F.desc("line_pos")])
+        usable = parsed.where("defect IS NULL").select(*TEMPERATURES.names, "line_pos")
+        latest = materialize(dedup_keep_first(usable, READING_KEY, [F.desc("line_pos")]))
         revised = warehouse.read(REVISED_HISTORY).where("line_pos IS NOT NULL")
+        revised = narrowed_to(revised, latest.select(READING_KEY))
         held = revised.select(*READING_KEY, F.col("line_pos").alias("held_pos"))
         newer = latest.join(held, READING_KEY, "left").where(
             "held_pos IS NULL OR line_pos > held_pos"
         )
-        replace_rows(warehouse, REVISED_HISTORY, newer.withColumn("decade", _decade()), READING_KEY)
-        rebuild_summary(warehouse, REVISED_HISTORY)
+        replace_rows(warehouse, REVISED_HISTORY, newer.withColumn("year", _year()), READING_KEY)
+        rebuild_summary(warehouse, warehouse.read(REVISED_HISTORY))
 
     def quarantine() -> None:
         known = warehouse.read(QUARANTINED_LINES)
@@ -108,5 +121,30 @@ def merge_revisions(warehouse: Warehouse, lines: DataFrame) -> None:
     run_together(warehouse.spark, merge, quarantine)
 
 
-def _decade() -> Column:
-    return or_unknown(floor_to(F.year(iso_date("dt")), 10))
+def with_revisions(warehouse: Warehouse, history: DataFrame) -> DataFrame:
+    """A delivered history with the revisions merged so far, so that a reload does not undo them."""
+    if not warehouse.holds(REVISED_HISTORY):
+        return history
+    revised = warehouse.read(REVISED_HISTORY).where("line_pos IS NOT NULL").select(history.columns)
+    others = join_lookup(history, revised.select(READING_KEY), READING_KEY, "left_anti")
+    return revised.unionByName(others)
+
+
+def _in_order_of_arrival(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Enter new files in `MERGED_FILES`, and count positions from each file's number there."""
+    identity = ["file_name", "digest"]
+    digest = F.sum(F.xxhash64("line_text").cast("decimal(38)")).cast("string").alias("digest")
+    files = materialize(lines.groupBy("file_place", "file_name").agg(digest))
+
+    known = warehouse.read(MERGED_FILES)
+    last = known.agg(F.max("file_no")).first()[0] or 0
+    new = dedup_keep_first(files, identity, ["file_place"]).join(known, identity, "left_anti")
+    warehouse.append(MERGED_FILES, new.withColumn("file_no", last + 1 + F.col("file_place")))
+
+    numbers = files.join(warehouse.read(MERGED_FILES), identity).select("file_place", "file_no")
+    moved = F.col("line_pos") + F.shiftleft(F.col("file_no") - F.col("file_place"), LINE_BITS)
+    return join_lookup(lines, materialize(numbers), ["file_place"]).withColumn("line_pos", moved)
+
+
+def _year() -> Column:
+    return or_unknown(F.year(iso_date("dt")))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from landfall.climate.summary import temperature_summary
 from landfall.model.readings import to_readings
 from landfall.schemas import TEMPERATURES
+from landfall.session import materialize
 from landfall.sources.tables import FULL_TEMPERATURE_DATA, TEMP_SUMMARY
-from landfall.sources.warehouse import Table, Warehouse
+from landfall.sources.warehouse import Warehouse
 
 
 def stage_temperatures(warehouse: Warehouse, temperatures: DataFrame) -> None:
@@ -40,9 +41,13 @@ def load_temperatures(warehouse: Warehouse, across_files: bool = True) -> None:
     warehouse.overwrite(FULL_TEMPERATURE_DATA, ordered)
 
 
-def rebuild_summary(warehouse: Warehouse, history: Table = FULL_TEMPERATURE_DATA) -> None:
-    """Replace the summary table with the summary of a stored history."""
-    warehouse.overwrite(TEMP_SUMMARY, temperature_summary(to_readings(warehouse.read(history))))
+def rebuild_summary(warehouse: Warehouse, history: DataFrame | None = None) -> None:
+    """Replace the summary with that of `history`, by default the temperature table.
+
+    It is computed first, so a rebuild that fails leaves the old rows.
+    """
+    history = warehouse.read(FULL_TEMPERATURE_DATA) if history is None else history
+    warehouse.overwrite(TEMP_SUMMARY, materialize(temperature_summary(to_readings(history))))
 
 
 def _staged_path(warehouse: Warehouse) -> str:

@@ -4,14 +4,33 @@ Spark swaps rewritten partitions in when the whole write has succeeded, so a los
 leaves the table as it was, and every update here can be repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import fits_broadcast, salted_join
+from landfall.operators.joins import fits_broadcast, narrowed_to, salted_join
 from landfall.session import materialize
-from landfall.sources.warehouse import Table, Warehouse, cluster_for_write
+from landfall.sources.warehouse import Partition, Table, Warehouse, cluster_for_write
+
+
+def add_new_rows(
+    warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str] = ()
+) -> set[Partition]:
+    """Append those of the distinct, materialized `rows` that the table lacks. Nothing is rewritten.
+
+    Rows are told apart by `keys`, or else by all columns, and nulls equal each other. Returns the
+    partitions that `rows` belong in, whether they were new or not.
+    """
+    stored, partitions = warehouse.read(table), set()
+    if table.partition_by:
+        partitions = table.partitions_of(rows)
+        stored = stored.where(table.within(partitions))
+    key = F.struct(*(keys or table.schema.names)).alias("key")
+    offered = rows.to(table.schema).select("*", key)
+    held = narrowed_to(stored.select(key), offered.select("key"))
+    _append(warehouse, table, offered.join(held, "key", "left_anti"))
+    return partitions
 
 
 def replace_rows(warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -39,32 +58,44 @@ def upsert(
 
     The table and the offers hold one row per key, and keys are not null. `rivals` is a filter that
     all stored rows with an offered key pass, which lets the search for them skip files.
+    Partitions that only gain new keys are appended to, so `compact` them now and then.
     """
     if not warehouse.partitions(table):
         _write(warehouse, table, offers)
         return
 
+    offers = materialize(offers.selectExpr(*table.schema.names))
     stored, partition = warehouse.read(table), F.struct(*table.partition_by)
-    held = (stored if rivals is None else stored.where(rivals)).select(
-        *keys, rank.alias("held_rank"), partition.alias("held_in")
-    )
+    held = narrowed_to(stored if rivals is None else stored.where(rivals), offers.select(*keys))
+    held = held.select(*keys, rank.alias("held_rank"), partition.alias("held_in"))
     winners = materialize(
-        offers.selectExpr(*table.schema.names)
-        .join(held, list(keys), "left")
-        .where(F.col("held_in").isNull() | (rank > F.col("held_rank")))
+        offers.join(held, list(keys), "left").where(
+            F.col("held_in").isNull() | (rank > F.col("held_rank"))
+        )
     )
     moves = winners.select(partition.alias("goes_to"), "held_in").distinct().collect()
-    if not moves:
-        return
-
     receiving = {tuple(move.goes_to) for move in moves}
-    vacated = {tuple(move.held_in) for move in moves if move.held_in} - receiving
-    replaced = winners.where("held_in IS NOT NULL").select(*keys)
-    kept = _without(table, stored.where(table.within(receiving | vacated)), replaced)
-    emptied = vacated and vacated - table.partitions_of(kept.where(table.within(vacated)))
+    rewritten = {tuple(end) for move in moves if move.held_in for end in move}
+
+    if rewritten:
+        replaced = winners.where("held_in IS NOT NULL").select(*keys)
+        kept = _without(table, stored.where(table.within(rewritten)), replaced)
+        vacated = rewritten - receiving
+        emptied = vacated and vacated - table.partitions_of(kept.where(table.within(vacated)))
+        _write(warehouse, table, winners.where(table.within(rewritten)), kept)
+        warehouse.clear(table, emptied)
+    if growing := receiving - rewritten:
+        _append(warehouse, table, winners.where(table.within(growing)))
+
+
+def compact(warehouse: Warehouse, table: Table, partitions: Iterable[Partition]) -> None:
+    """Rewrite partitions that many appends have filled as a few well-sized files."""
+    _write(warehouse, table, warehouse.read(table).where(table.within(partitions)))
+
 
-    _write(warehouse, table, winners, kept)
-    warehouse.clear(table, emptied)
+def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    rows = rows.selectExpr(*table.schema.names)
+    warehouse.append(table, cluster_for_write(rows, table.partition_by))
 
 
 def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:

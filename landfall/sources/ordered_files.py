@@ -1,35 +1,64 @@
 """Readers that keep the order of delivered files, which decides between repeated records.
 
-A position is the file's place among the sorted paths, followed by the row's place in the file.
+A position is the file's place, followed by the row's place in the file.
 """
 
+import re
+import zlib
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_lookup
+from landfall.periods import EXTRACT_CENTURY, Month
 from landfall.schemas import EXTRACT
+from landfall.sources.paths import qualified
 
-_ROW_BITS = 40
+LINE_BITS = 40
+
+_ROW_BITS, _PART_BITS, _EXTRACT_BITS = 32, 20, 11
+_MONTH_NUMBERS = {
+    month.extract_file: number
+    for number, month in enumerate(
+        Month(EXTRACT_CENTURY, 1).through(Month(EXTRACT_CENTURY + 99, 12))
+    )
+}
+_PARTITION = "extract_file="
 _SCHEME = r"^[^/]*/+"
 
 
 def scan_monthly_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Read the extracts in `folder` as arrival records, with `extract_file` and `src_pos`.
 
-    An extract is a Parquet file, or a folder of them, named like `i94_jan16_sub.parquet`. A filter
-    on `extract_file` skips the other extracts' files without opening them.
+    An extract is any `*.parquet` file or folder, or a partition folder `extract_file=<name>`. Its
+    name is left to validation. A filter on `extract_file` skips the other extracts' files without
+    opening them.
+
+    A position comes from the month in the name, the part and the row, so it stays the same when
+    other extracts land. Names without a month come before all months, in the order of their hash.
     """
-    files = spark.read.schema(EXTRACT).parquet(f"{folder}/i94_*_sub.parquet")
-    name = F.regexp_extract("_metadata.file_path", r".*/(i94_[^/]*_sub\.parquet)(/|$)", 1)
+    reader = spark.read.schema(EXTRACT).option("recursiveFileLookup", True)
+    files = reader.parquet(f"{folder}/{{*.parquet,{_PARTITION}*}}")
+    depth = len(re.sub(_SCHEME, "", qualified(spark, folder)).split("/"))
+
+    starts = {}
+    for entry, parts in groupby(_paths(files), lambda path: path.split("/")[depth]):
+        first = _extract_number(entry.removeprefix(_PARTITION)) << _PART_BITS
+        starts |= {path: (first + part) << _ROW_BITS for part, path in enumerate(parts)}
+
+    entry = F.get(F.split(_file_path(), "/"), depth)
+    partition_value = _unescaped(F.substr(entry, F.lit(len(_PARTITION) + 1)))
     records = files.select(
         "*",
-        name.alias("extract_file"),
+        F.when(
+            entry.startswith(_PARTITION), partition_value
+        ).otherwise(entry).alias("extract_file"),
         _file_path().alias("path"),
         F.col("_metadata.row_index").alias("row"),
     )
-    return _with_position(records, files.inputFiles(), "src_pos")
+    return _with_position(records, starts, "src_pos")
 
 
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +66,9 @@ def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are numbered within each block of a file, from the block's byte offset. A block has no
     more lines than bytes, so positions keep the file's order without a pass over whole files.
+
+    `file_place` is a file's place among the names now in the folder. Positions hold only within one
+    scan, so a job that compares them across runs must number the files itself.
     """
     files = spark.read.text(folder)
     lines = files.select(
@@ -51,19 +83,29 @@ def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     numbered = lines.select(
         "line_text", F.substring_index("path", "/", -1).alias("file_name"), "path", row.alias("row")
     )
-    return _with_position(numbered, files.inputFiles(), "line_pos")
+    starts = {path: place << LINE_BITS for place, path in enumerate(_paths(files))}
+    positioned = _with_position(numbered, starts, "line_pos")
+    return positioned.withColumn("file_place", F.shiftright("line_pos", LINE_BITS))
+
+
+def _extract_number(name: str) -> int:
+    return _MONTH_NUMBERS.get(name, -1 - zlib.crc32(name.encode()) % 2**_EXTRACT_BITS)
+
+
+def _paths(files: DataFrame) -> list[str]:
+    return sorted(re.sub(_SCHEME, "", unquote(file)) for file in files.inputFiles())
 
 
 def _file_path() -> Column:
     """A row's file without scheme or escapes, both of which Spark spells in several ways."""
-    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.regexp_replace(F.url_decode(escaped), _SCHEME, "")
+    return F.regexp_replace(_unescaped(F.col("_metadata.file_path")), _SCHEME, "")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _with_position(rows: DataFrame, files: list[str], name: str) -> DataFrame:
-    starts = rows.sparkSession.createDataFrame(
-        [(path, place << _ROW_BITS) for place, path in enumerate(sorted(map(unquote, files)))],
-        "path string, start bigint",
-    ).withColumn("path", F.regexp_replace("path", _SCHEME, ""))
+def _with_position(rows: DataFrame, by_path: dict[str, int], name: str) -> DataFrame:
+    starts = rows.sparkSession.createDataFrame(list(by_path.items()), "path string, start bigint")
     positioned = join_lookup(rows, starts, ["path"])
     return positioned.withColumn(name, F.col("start") + F.col("row")).drop("path", "row", "start")

@@ -24,3 +24,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString()
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders in a folder, which may be missing."""
+    file_system, path = _resolve(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

@@ -1,12 +1,16 @@
 """The warehouse's core tables. A job that keeps a table of its own declares it beside its code."""
 
+import re
+
 from landfall import schemas
 from landfall.schemas import DOUBLE, PERIOD, TEXT, columns
+from landfall.sources.paths import subfolders
 from landfall.sources.warehouse import Table, Warehouse
 
 IMMIGRATION = "immigration"
 TEMPERATURE = "temperature"
 OUTPUTS = "outputs"
+ADDED_LISTS = "code_lists"
 
 US_ENTRIES = Table(IMMIGRATION, "us_entries", schemas.FACT, partition_by=PERIOD)
 DIMENSIONS = {name: Table(IMMIGRATION, name, schema) for name, schema in schemas.CODE_LISTS.items()}
@@ -20,6 +24,22 @@ SHARED_TABLES = (*DIMENSIONS.values(), FULL_TEMPERATURE_DATA, TEMP_SUMMARY)
 CORE_TABLES = {table.name: table for table in (US_ENTRIES, *SHARED_TABLES)}
 
 
+def code_list_table(name: str) -> Table:
+    """One of the five dimensions, or an added list. `gender_codes` has the label `gender_name`.
+
+    Added lists have a schema to themselves, so that none can replace another kind of table.
+    """
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+        raise ValueError(f"A list's name is made of a-z, 0-9 and underscores, unlike {name!r}.")
+    label = f"{name.removesuffix('_codes')}_name"
+    return DIMENSIONS.get(name) or Table(ADDED_LISTS, name, columns(code=TEXT, **{label: TEXT}))
+
+
+def added_lists(warehouse: Warehouse) -> list[Table]:
+    """The code lists that are stored beyond the five."""
+    return list(map(code_list_table, subfolders(warehouse.spark, warehouse.path(ADDED_LISTS))))
+
+
 def create_tables(warehouse: Warehouse) -> None:
     """Create the three schemas and the core tables. Those that exist keep their rows."""
     for namespace in (IMMIGRATION, TEMPERATURE, OUTPUTS):

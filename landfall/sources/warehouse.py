@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +38,14 @@ class Table:
         return [name for name in self.schema.names if name not in self.partition_by]
 
     def within(self, partitions: Iterable[Partition]) -> Column:
-        """A filter that prunes a scan to the given partitions."""
-        wanted = ["/".join(map(str, partition)) for partition in partitions]
-        return F.concat_ws("/", *self.partition_by).isin(wanted)
+        """A filter that prunes a scan to the given partitions, also inside a metastore."""
+        *outer, inner = self.partition_by
+        choices = []
+        for values, alike in groupby(sorted(partitions), lambda partition: partition[:-1]):
+            tests = [f"{name} = {value:d}" for name, value in zip(outer, values)]
+            tests.append(f"{inner} IN ({', '.join(f'{partition[-1]:d}' for partition in alike)})")
+            choices.append(" AND ".join(tests))
+        return F.expr(" OR ".join(choices) or "false")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong in."""
@@ -102,6 +108,10 @@ class Warehouse:
         self._registered.add(name)
         return name
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has ever been created here."""
+        return exists(self.spark, self.path(table.namespace, table.name))
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with its columns in their declared order."""
         name = self.create(table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.operators import neighbours
 from landfall.operators.chains import follow_chains
 from landfall.operators.components import connected_components
-from landfall.operators.joins import join_as_of, join_lookup
+from landfall.operators.joins import hot_keys, join_as_of, join_lookup
 from landfall.operators.pagerank import pagerank
 from landfall.operators.ranking import number_in_order
 from landfall.operators.regression import two_way_slope
@@ -39,6 +39,14 @@ def test_a_salted_lookup_spreads_hot_keys_and_null_keys(spark, skewed, as_if_lar
     assert max(tasks.values()) < 6000 / 5
 
 
+def test_only_keys_that_are_counted_as_hot_get_lanes(spark):
+    unique = spark.range(12_000)
+    assert hot_keys(unique, ["id"]) == {}
+    with settings(spark, {"spark.sql.shuffle.partitions": "10"}):
+        lanes = hot_keys(unique.selectExpr("greatest(least(id, 6000), 1199) AS id"), ["id"])
+    assert sorted(lanes.values()) == [2, 10]
+
+
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, skewed):
     def lookup(width):
         return spark.range(10).selectExpr("id AS key", f"struct(repeat('x', {width})) AS value")

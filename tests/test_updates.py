@@ -1,5 +1,6 @@
 """The jobs that change stored tables: what they touch, and that order and repeats do not matter."""
 
+import re
 from datetime import date, datetime
 
 from landfall.model.entries import to_entries
@@ -9,10 +10,12 @@ from landfall.plans.deliveries import apply_deliveries, entries_with_delivery
 from landfall.plans.migration import MIGRATED_ENTRIES, migrate_fact
 from landfall.reports.export import LABELLED_ENTRIES, export_entries
 from landfall.schemas import CODE_LISTS, FACT
+from landfall.session import materialize
+from landfall.sources.merge import compact
 from landfall.sources.tables import TEMP_SUMMARY, US_ENTRIES
 from tests import golden
 from tests.building import FEBRUARY, JANUARY, MARCH, frame, reading, record, sas, stored_files
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 
 def stored(warehouse, table, *names):
@@ -67,6 +70,34 @@ def test_a_merge_that_dies_before_clearing_a_month_is_repaired_by_repeating_it(
     assert stored(warehouse, incremental.RUNNING_ENTRIES, "arrival_month") == [(1,)]
 
 
+def test_a_new_key_rewrites_nothing_until_the_month_is_compacted(spark, warehouse):
+    table, files = incremental.RUNNING_ENTRIES, set()
+    for number in (1, 2, 3):
+        incremental.merge_records(warehouse, frame(spark, "raw_arrivals", [record(number)]))
+        assert files < (files := stored_files(warehouse, table))
+    compact(warehouse, table, [JANUARY])
+    assert len(stored_files(warehouse, table)) == 1
+    assert_same_rows(stored(warehouse, table, "admnum"), [[1], [2], [3]])
+
+
+def test_a_few_notices_narrow_the_stays_before_any_shuffle(spark, warehouse, monkeypatch):
+    departures.store_stays(warehouse, to_entries(frame(spark, "raw_arrivals", [record(1)])))
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    for module in ("landfall.plans.departures", "landfall.sources.merge"):
+        monkeypatch.setattr(f"{module}.materialize", recording)
+    notice = (1, datetime(2016, 6, 1), 1, sas(2016, 1, 12))
+    departures.merge_notices(warehouse, frame(spark, "late_departures", [notice]))
+
+    above_scans = [plan.split(".stays")[0] for plan in plans if ".stays" in plan]
+    nearest = [re.findall(r"Exchange|LeftSemi", steps)[-1] for steps in above_scans]
+    assert nearest == ["LeftSemi", "LeftSemi"]
+
+
 def test_admissions_keep_the_latest_batch_in_any_order(spark, warehouse):
     original = frame(spark, "raw_arrivals", [record(1), record(2), record(2, MARCH)])
     earlier = frame(
@@ -119,8 +150,8 @@ def test_the_export_drops_months_that_are_gone(spark, warehouse):
     assert_same_rows(stored(warehouse, LABELLED_ENTRIES, "admnum"), [[2], [3]])
 
 
-def test_revisions_rewrite_one_decade_and_keep_the_last_line(spark, warehouse):
-    history = [reading("1995-01-01", 4.0), reading("2016-01-01", 1.0), reading("2016-01-01", 2.0)]
+def test_revisions_rewrite_one_year_and_keep_the_last_line(spark, warehouse):
+    history = [reading("2015-01-01", 4.0), reading("2016-01-01", 1.0), reading("2016-01-01", 2.0)]
     # The malformed lines are made up for the test.
     newer = [
         (10, "b.csv", "header"),
@@ -133,12 +164,12 @@ def test_revisions_rewrite_one_decade_and_keep_the_last_line(spark, warehouse):
     table = temperature_files.REVISED_HISTORY
 
     temperature_files.seed_history(warehouse, frame(spark, "city_temperatures", history))
-    nineties = stored_files(warehouse, table, "decade=1990")
+    year_before = stored_files(warehouse, table, "year=2015")
     for lines in (newer, older, newer):
         temperature_files.merge_revisions(warehouse, frame(spark, "temperature_lines", lines))
 
     assert_same_rows(stored(warehouse, table, "averagetemperature"), [[4.0], [8.0]])
-    assert stored_files(warehouse, table, "decade=1990") == nineties != set()
+    assert stored_files(warehouse, table, "year=2015") == year_before != set()
     assert warehouse.read(TEMP_SUMMARY).collect() == [("FRANCE", 6.0, 2.0)]
     assert_same_rows(
         stored(warehouse, temperature_files.QUARANTINED_LINES, "line_pos", "defect"),
