@@ -34,13 +34,20 @@ def stage_arrivals(
     Unsound batches are noted in `REFUSED_BATCHES`, and nothing else is written for them. A batch
     that is older than the delivery `loaded` for its month is passed over. Returns what was staged.
     """
+    return stage_with_verdicts(warehouse, records, loaded or {})[0]
+
+
+def stage_with_verdicts(
+    warehouse: Warehouse, records: DataFrame, loaded: Deliveries
+) -> tuple[Deliveries, DataFrame]:
+    """`stage_arrivals`, which also returns its verdict on every batch."""
     records = as_deliveries(records).select(
         "delivery_no", *RECORD_ORIGIN.names, *LOADED_FIELDS.names
     )
     firsts = materialize(first_records(records))
     entries = decode_records(firsts)
     verdicts = materialize(judge_batches(records, entries))
-    staged, row_count = _latest_sound(verdicts, loaded or {})
+    staged, row_count = _latest_sound(verdicts, loaded)
 
     rows = to_fact(entries.where(_is_from(staged)), "extract_file")
     if _would_scatter(row_count, firsts.rdd.getNumPartitions(), len(staged)):
@@ -51,7 +58,7 @@ def stage_arrivals(
         lambda: writer.parquet(_staging_folder(warehouse), mode="overwrite"),
         lambda: _record_refusals(warehouse, verdicts),
     )
-    return staged
+    return staged, verdicts
 
 
 def staged_entries(warehouse: Warehouse, months: Collection[Month]) -> DataFrame:

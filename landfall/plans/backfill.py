@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import named_month
 from landfall.operators.ranking import dedup_keep_first
 from landfall.periods import Month
-from landfall.plans.arrivals import load_entries, named_for, of_months, stage_arrivals
+from landfall.plans.arrivals import load_entries, named_for, of_months, stage_with_verdicts
+from landfall.plans.deliveries import applied_deliveries
 from landfall.plans.monthly import load_shared_tables, require_rows
 from landfall.reports.publishing import STATE_TRIP_REASONS, publish_months
 from landfall.schemas import INT, PERIOD, TEXT, columns
@@ -43,6 +44,7 @@ def backfill(
     An unsound extract is logged as rejected and does not hold up the others. With `resume`, the
     steps that earlier runs have logged are not done again. `after_load` is called between a wave's
     load and its reports, with its months and those still to come, and may raise to stop the run.
+    A month that a delivery has corrected keeps its rows, and is published from them.
 
     Returns the months that this run published. Raises `QualityError` instead of publishing while
     a core table is empty.
@@ -60,7 +62,7 @@ def backfill(
         lambda: run.stage(records.where(~named_for(progress)), skip_logged=resume),
         lambda: load_shared_tables(warehouse, input_dir),
     )
-    progress |= dict.fromkeys(staged, STAGED)
+    progress |= staged
 
     pending = sorted(month for month, status in progress.items() if status in (STAGED, LOADED))
     if not pending:
@@ -121,14 +123,16 @@ class _Run:
         statuses = latest_statuses(self.warehouse).withColumn("month", named_month("extract_file"))
         return {Month.of(row.month): row.status for row in statuses.dropna().collect()}
 
-    def stage(self, records: DataFrame, skip_logged: bool) -> list[Month]:
-        staged = list(stage_arrivals(self.warehouse, records))
-        extracts = records.select("extract_file").distinct()
+    def stage(self, records: DataFrame, skip_logged: bool) -> dict[Month, str]:
+        corrected = applied_deliveries(self.warehouse)
+        staged, verdicts = stage_with_verdicts(self.warehouse, records, corrected)
+        loaded = [Month.of(row.month) for row in of_months(verdicts, corrected).collect()]
+        extracts = verdicts.select("extract_file")
         if skip_logged:
             extracts = extracts.subtract(self.warehouse.read(BACKFILL_LOG).select("extract_file"))
-        status = F.when(named_for(staged), STAGED).otherwise(REJECTED)
-        self._append(extracts.withColumn("status", status))
-        return staged
+        status = F.when(named_for(staged), STAGED).when(named_for(loaded), LOADED)
+        self._append(extracts.withColumn("status", status.otherwise(REJECTED)))
+        return dict.fromkeys(staged, STAGED) | dict.fromkeys(loaded, LOADED)
 
     def log(self, months: Collection[Month], status: str) -> None:
         if months:

@@ -23,8 +23,7 @@ def apply_deliveries(warehouse: Warehouse, records: DataFrame) -> Deliveries:
     `records` are original extracts, corrected deliveries or both. The fact ends up the same in
     whatever order and however often they are applied. Returns the months that were replaced.
     """
-    latest = _latest_applied(warehouse).collect()
-    loaded = {Month(year, month): delivery_no for year, month, delivery_no in latest}
+    loaded = applied_deliveries(warehouse)
     staged = stage_arrivals(warehouse, records, loaded)
     load_entries(warehouse, staged)
 
@@ -35,6 +34,12 @@ def apply_deliveries(warehouse: Warehouse, records: DataFrame) -> Deliveries:
     return staged
 
 
+def applied_deliveries(warehouse: Warehouse) -> Deliveries:
+    """The months that the fact holds from a corrected delivery, which no extract may replace."""
+    latest = _latest_applied(warehouse).collect() if warehouse.holds(APPLIED_DELIVERIES) else []
+    return {Month(year, month): delivery_no for year, month, delivery_no in latest}
+
+
 def entries_with_delivery(warehouse: Warehouse) -> DataFrame:
     """The fact table with the `delivery_no` of each row, which is null for an original extract."""
     joined = join_lookup(warehouse.read(US_ENTRIES), _latest_applied(warehouse), PERIOD)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.session import run_together
 from landfall.sources.delimited import scan_dimension_csv, write_dimension_csv
-from landfall.sources.tables import DIMENSIONS
+from landfall.sources.tables import DIMENSIONS, code_list_table
 from landfall.sources.warehouse import Warehouse
 
 CodeList = DataFrame | Mapping[str | int, str]
@@ -15,7 +15,7 @@ CodeList = DataFrame | Mapping[str | int, str]
 
 def build_code_dimension(spark: SparkSession, name: str, code_list: CodeList) -> DataFrame:
     """A two-column table or a code-to-label mapping, under the dimension's own column names."""
-    schema = DIMENSIONS[name].schema
+    schema = code_list_table(name).schema
     if isinstance(code_list, Mapping):
         return spark.createDataFrame([(str(k), label) for k, label in code_list.items()], schema)
     return code_list.toDF(*schema.names)
@@ -38,14 +38,14 @@ def load_dimensions(
     write = warehouse.append if append else warehouse.overwrite
 
     def load(name: str) -> None:
-        table, path = DIMENSIONS[name], staged_path(warehouse, name)
+        table, path = code_list_table(name), staged_path(warehouse, name)
         write(table, scan_dimension_csv(warehouse.spark, path, table.schema))
 
     run_together(warehouse.spark, *(partial(load, name) for name in names))
 
 
 def reload_code_lists(warehouse: Warehouse, code_lists: Mapping[str, CodeList]) -> None:
-    """Stage the given lists and replace their tables."""
+    """Stage the given lists, of any names, and replace their tables."""
     stage_code_lists(warehouse, code_lists)
     load_dimensions(warehouse, code_lists)
 

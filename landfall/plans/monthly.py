@@ -6,21 +6,24 @@ from functools import partial
 
 from landfall.periods import Month
 from landfall.plans.arrivals import REFUSED_BATCHES, load_entries, of_months, stage_arrivals
+from landfall.plans.deliveries import applied_deliveries
 from landfall.plans.dimensions import reload_code_lists
+from landfall.plans.temperature_files import with_revisions
 from landfall.plans.temperatures import load_temperatures, rebuild_summary, stage_temperatures
 from landfall.quality.checks import QualityError
 from landfall.reports.publishing import publish_months
 from landfall.session import run_together
 from landfall.sources.inputs import read_code_lists, read_input
-from landfall.sources.tables import CORE_TABLES, create_tables
+from landfall.sources.tables import CORE_TABLES, FULL_TEMPERATURE_DATA, create_tables
 from landfall.sources.warehouse import Table, Warehouse
 
 
 def refresh_month(warehouse: Warehouse, input_dir: str, run_date: date) -> None:
     """Load the month of `run_date` from `input_dir`, and publish its reports.
 
-    Other months stay as they are. Raises `QualityError`, with nothing published, if the month's
-    extract is absent or unsound, or if one of the core tables ends up empty.
+    Other months stay as they are, and so do the rows of a month that a delivery has corrected.
+    Raises `QualityError`, with nothing published, if the month's extract is needed but absent or
+    unsound, or if one of the core tables ends up empty.
     """
     month = Month.of(run_date)
     create_tables(warehouse)
@@ -37,15 +40,17 @@ def load_shared_tables(warehouse: Warehouse, input_dir: str) -> None:
     """Replace the tables that all months share: code lists, temperatures and their summary."""
     spark = warehouse.spark
 
-    def load_climate() -> None:
-        stage_temperatures(warehouse, read_input(spark, input_dir, "city_temperatures"))
-        load_temperatures(warehouse, across_files=False)
-        rebuild_summary(warehouse)
-
     def load_code_lists() -> None:
         reload_code_lists(warehouse, read_code_lists(spark, input_dir))
 
-    run_together(spark, load_climate, load_code_lists)
+    run_together(spark, partial(load_climate, warehouse, input_dir), load_code_lists)
+
+
+def load_climate(warehouse: Warehouse, input_dir: str) -> None:
+    """Replace the temperature history and its summary."""
+    stage_temperatures(warehouse, read_input(warehouse.spark, input_dir, "city_temperatures"))
+    load_temperatures(warehouse, across_files=False)
+    rebuild_summary(warehouse, with_revisions(warehouse, warehouse.read(FULL_TEMPERATURE_DATA)))
 
 
 def require_rows(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES.values()) -> None:
@@ -60,6 +65,8 @@ def require_rows(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES.val
 
 
 def _load_month(warehouse: Warehouse, input_dir: str, month: Month) -> None:
+    if month in applied_deliveries(warehouse):
+        return
     records = of_months(read_input(warehouse.spark, input_dir, "raw_arrivals"), [month])
     if stage_arrivals(warehouse, records):
         load_entries(warehouse, [month])
