@@ -2,12 +2,14 @@
 
 import re
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from landfall.periods import Month
-from landfall.reports.publishing import REPORTS
-from landfall.session import materialize
+from landfall.reports.publishing import REPORTS, loaded_months
+from landfall.reports.statements import register_tables, run_statement
+from landfall.session import materialize, run_together
 from landfall.sources.paths import exists
 from landfall.sources.tables import OUTPUTS, US_ENTRIES
 from landfall.sources.warehouse import Warehouse
@@ -23,22 +25,40 @@ def publish_analysis(
 ) -> str:
     """Store a statement's result as `outputs.<month><year>_<name>`, and return that table's name.
 
-    In the statement, `{entries}` stands for the given rows, or else for the fact table. The run's
-    period is bound to `:year` and `:month` as values. An existing report is replaced only once
-    the new one is computed, and with `replace=False` it is an error.
+    In the statement, `{entries}` stands for the given rows, or else for the fact table, and any
+    other slot for a stored table. The run's period is bound to `:year` and `:month` as values. An
+    existing report is replaced only once the new one is computed, and with `replace=False` it is an
+    error.
     """
+    return _publish(warehouse, name, [Month.of(run_date)], statement, entries, replace)[0]
+
+
+def publish_for_every_month(warehouse: Warehouse, name: str, statement: str) -> list[str]:
+    """`publish_analysis` for each month of the fact table. Returns the tables' names."""
+    return _publish(warehouse, name, loaded_months(warehouse), statement, None, replace=True)
+
+
+def _publish(
+    warehouse: Warehouse,
+    name: str,
+    months: list[Month],
+    statement: str,
+    entries: DataFrame | None,
+    replace: bool,
+) -> list[str]:
     if not re.fullmatch(r"[a-z0-9_]+", name) or name in (report.name for report in REPORTS):
         raise ValueError(f"{name!r} is taken, or not made of a-z, 0-9 and underscores.")
-    month = Month.of(run_date)
-    report = f"{month.label}_{name}"
-    table, path = f"{warehouse.create_namespace(OUTPUTS)}.{report}", warehouse.path(OUTPUTS, report)
-    if not replace and exists(warehouse.spark, path):
-        raise FileExistsError(f"The report {table} is already published.")
-
-    result = warehouse.spark.sql(
-        statement,
-        args=month._asdict(),
-        entries=warehouse.read(US_ENTRIES) if entries is None else entries,
-    )
-    materialize(result).write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
-    return table
+    register_tables(warehouse)
+    schema = warehouse.create_namespace(OUTPUTS)
+    entries = warehouse.read(US_ENTRIES) if entries is None else entries
+
+    def publish(month: Month) -> str:
+        report = f"{month.label}_{name}"
+        table, path = f"{schema}.{report}", warehouse.path(OUTPUTS, report)
+        if not replace and exists(warehouse.spark, path):
+            raise FileExistsError(f"The report {table} is already published.")
+        result = run_statement(warehouse, statement, month._asdict(), entries=entries)
+        materialize(result).write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
+        return table
+
+    return run_together(warehouse.spark, *(partial(publish, month) for month in months))

@@ -1,12 +1,14 @@
 """The four monthly reports, computed from rows of the fact table.
 
 Each groups by the arrival month as well, so one pass serves one month or a whole backfill.
+Codes may also be spelled as older tables have them: `1.0` is `1`, and `nan` is missing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import travel_name
+from landfall.functions.values import decode_code
 from landfall.model.labels import with_label
 from landfall.schemas import PERIOD
 
@@ -14,7 +16,8 @@ from landfall.schemas import PERIOD
 def avg_age(fact: DataFrame) -> DataFrame:
     """Mean age per month, channel code and gender, of entries with a channel and an age above 0."""
     return (
-        fact.where("i94bir > 0 AND i94mode IS NOT NULL")
+        _decoded(fact, "i94mode")
+        .where("i94bir > 0 AND i94mode IS NOT NULL")
         .groupBy(*PERIOD, "i94mode", "gender")
         .agg(F.avg("i94bir").alias("average_age"))
     )
@@ -27,7 +30,8 @@ def avg_stay(fact: DataFrame, exact: bool = False) -> DataFrame:
     """
     whole_days = F.expr("sum(length_of_stay) div count(*)")
     return (
-        fact.where("length_of_stay >= 0")
+        _decoded(fact, "i94res")
+        .where("length_of_stay >= 0")
         .groupBy(*PERIOD, "i94res")
         .agg((F.avg("length_of_stay") if exact else whole_days).alias("average_stay"))
     )
@@ -35,12 +39,14 @@ def avg_stay(fact: DataFrame, exact: bool = False) -> DataFrame:
 
 def count_by_state_reason(fact: DataFrame) -> DataFrame:
     """Entries with a trip reason, per month, destination code and reason code."""
-    return fact.where("i94visa IS NOT NULL").groupBy(*PERIOD, "i94addr", "i94visa").count()
+    with_reason = _decoded(fact, "i94visa").where("i94visa IS NOT NULL")
+    return with_reason.groupBy(*PERIOD, "i94addr", "i94visa").count()
 
 
 def count_visitors(fact: DataFrame) -> DataFrame:
     """Entries per month and residence code. These are admissions rather than people."""
-    return fact.groupBy(*PERIOD, "i94res").agg(F.count("*").alias("visitor_count"))
+    by_residence = _decoded(fact, "i94res").groupBy(*PERIOD, "i94res")
+    return by_residence.agg(F.count("*").alias("visitor_count"))
 
 
 def demographics_by_channel(fact: DataFrame, channels: DataFrame) -> DataFrame:
@@ -75,3 +81,7 @@ def freqs_and_mean_temps(fact: DataFrame, countries: DataFrame, summary: DataFra
         .join(climates, "name")
         .select(*PERIOD, "country_name", "visitor_count", "mean_temp", "stddev_temp")
     )
+
+
+def _decoded(fact: DataFrame, code: str) -> DataFrame:
+    return fact.withColumn(code, decode_code(code).cast("string"))

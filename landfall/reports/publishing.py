@@ -107,17 +107,23 @@ def publish_months(
     run_together(warehouse.spark, *(partial(publish, report) for report in reports))
 
 
-def published_digest(warehouse: Warehouse) -> DataFrame:
-    """Every published row of the four reports in common columns, under the report's full name."""
+def loaded_months(warehouse: Warehouse) -> list[Month]:
+    """The months of the fact table, without the partition of undated rows that old loads have."""
+    return sorted(Month(*found) for found in warehouse.partitions(US_ENTRIES) if min(found) > 0)
+
 
-    def digest(report: Report) -> DataFrame:
-        source = dict(zip(report.digest_columns, map(F.col, report.schema.names)))
-        return warehouse.read(report.table).select(
-            F.concat_ws("_", period_label(*PERIOD), F.lit(report.name)).alias("report"),
-            *(source.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in DIGEST),
-        )
+def report_digest(report: Report, rows: DataFrame) -> DataFrame:
+    """A report's rows in the common columns, under the report's full name."""
+    source = dict(zip(report.digest_columns, map(F.col, report.schema.names)))
+    return rows.select(
+        F.concat_ws("_", period_label(*PERIOD), F.lit(report.name)).alias("report"),
+        *(source.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in DIGEST),
+    )
 
-    return stack(map(digest, REPORTS))
+
+def published_digest(warehouse: Warehouse) -> DataFrame:
+    """Every published row of the four reports, in the common columns."""
+    return stack(report_digest(report, warehouse.read(report.table)) for report in REPORTS)
 
 
 def _name_month(warehouse: Warehouse, report: Report, month: Month) -> None:

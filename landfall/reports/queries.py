@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from landfall.climate.summary import temperature_summary
 from landfall.model.entries import dated, read_entries, to_fact
 from landfall.model.readings import read_readings
+from landfall.operators.joins import stack
+from landfall.plans.arrivals import load_entries, stage_arrivals
+from landfall.plans.dimensions import reload_code_lists
+from landfall.plans.monthly import load_shared_tables
 from landfall.reports import publishing
-from landfall.reports.custom import publish_analysis
+from landfall.reports.custom import publish_analysis, publish_for_every_month
 from landfall.reports.export import LABELLED_ENTRIES, export_entries
+from landfall.reports.statements import run_statement
+from landfall.session import run_together
 from landfall.sources.inputs import read_code_lists, read_input
 from landfall.sources.tables import TEMP_SUMMARY
 from landfall.sources.warehouse import Warehouse
@@ -22,6 +28,34 @@ VISITORS_BY_ORIGIN = """
     GROUP BY i94cit, i94visa
 """
 
+GENDER_CODES = {"M": "Male", "F": "Female", "X": "Other; as stated", "U": "Unknown"}
+
+HOME_CLIMATE_BY_STATE = """
+    WITH visits AS (
+        SELECT i94addr, gender, i94res, count(*) AS entries
+        FROM {us_entries}
+        WHERE arrival_year = :year AND arrival_month = :month
+        GROUP BY i94addr, gender, i94res
+    ),
+    homes AS (
+        SELECT code AS i94res, avg(mean_temp) AS home_temp
+        FROM {country_codes} AS countries
+        JOIN {temp_summary} AS climates
+            ON rtrim(countries.country_name) = rtrim(climates.country_name)
+        GROUP BY code
+    )
+    SELECT
+        i94addr, state_name, gender_name,
+        sum(entries) AS entries,
+        sum(if(home_temp IS NULL, 0, entries)) AS with_climate,
+        sum(entries * home_temp) / sum(if(home_temp IS NULL, NULL, entries)) AS home_temp
+    FROM visits
+    LEFT JOIN homes USING (i94res)
+    JOIN {state_codes} AS states ON states.code = i94addr
+    LEFT JOIN {gender_codes} AS genders ON genders.code = gender
+    GROUP BY i94addr, state_name, gender, gender_name
+"""
+
 
 def demographics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age by month, entry channel and gender."""
@@ -53,7 +87,25 @@ def run_custom_analysis(
     """An analyst's statement, published for one month. By default, arrivals by origin."""
     entries = to_fact(dated(read_entries(spark, data_dir)))
     table = publish_analysis(Warehouse.scratch(spark), name, run_date, statement, entries)
-    return spark.table(table).select(F.lit(table.rpartition(".")[2]).alias("report"), "*")
+    return _named(spark, table)
+
+
+def analyze_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors' home climate by state and gender, from a reopened warehouse and an added list."""
+    first, records = Warehouse.scratch(spark), read_input(spark, data_dir, "raw_arrivals")
+    run_together(
+        spark,
+        lambda: load_entries(first, stage_arrivals(first, records)),
+        lambda: load_shared_tables(first, data_dir),
+    )
+    # Under a new prefix the catalog knows none of the tables, as in a fresh session.
+    warehouse = Warehouse(spark, first.root, f"{first.prefix}reopened_")
+    reload_code_lists(warehouse, {"gender_codes": GENDER_CODES})
+    tables = publish_for_every_month(warehouse, "home_climate_by_state", HOME_CLIMATE_BY_STATE)
+    if not tables:
+        no_month = run_statement(warehouse, HOME_CLIMATE_BY_STATE, {"year": 0, "month": 0})
+        return no_month.select(F.lit("").alias("report"), "*")
+    return stack(_named(spark, table) for table in tables)
 
 
 def labelled_entries_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +115,10 @@ def labelled_entries_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LABELLED_ENTRIES).select(*LABELLED_ENTRIES.data_columns)
 
 
+def _named(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).select(F.lit(table.rpartition(".")[2]).alias("report"), "*")
+
+
 def _published(spark: SparkSession, data_dir: str, report: publishing.Report) -> DataFrame:
     def table(name: str) -> DataFrame:
         if name == TEMP_SUMMARY.name:
