@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from landfall.operators.joins import stack
 
@@ -15,7 +15,11 @@ _FAILURES_NAMED = 100
 
 
 class QualityError(Exception):
-    """Data failed a check that a job depends on."""
+    """Data failed a check that a job depends on. `failures` has every failed row of a result."""
+
+    def __init__(self, message: str, failures: DataFrame | None = None) -> None:
+        super().__init__(message)
+        self.failures = failures
 
 
 @dataclass(frozen=True)
@@ -77,28 +81,28 @@ def keys_are_unique() -> Check:
 def run_checks(tables: Iterable[CheckedTable], checks: Sequence[Check]) -> DataFrame:
     """Evaluate every check on every table, with one scan per table.
 
-    Returns `table_name`, `check_name`, `observed` and `passed`. A null measure fails its check.
+    Returns `table_name`, `check_name`, `observed` and `passed`. Each measure is judged in its own
+    type, and a null one fails. `observed` is a number if all measures are, and text otherwise.
     """
-    passed = F.coalesce(
-        *(
-            F.when(F.col("check_no") == number, check.condition(F.col("observed")))
-            for number, check in enumerate(checks)
-        ),
-        F.lit(False),
-    )
-    measured = stack(
-        table.rows.agg(F.array(*(check.measure(table) for check in checks)).alias("measures"))
-        .withColumn("table_name", F.lit(table.name))
+    measured = {
+        table.name: table.rows.agg(*(c.measure(table).alias(f"m{n}") for n, c in enumerate(checks)))
         for table in tables
-    )
-    return measured.select(
-        "table_name", F.posexplode("measures").alias("check_no", "observed")
-    ).select(
-        "table_name",
-        F.get(F.lit([check.name for check in checks]), "check_no").alias("check_name"),
-        "observed",
-        passed.alias("passed"),
-    )
+    }
+    kinds = [field.dataType for row in measured.values() for field in row.schema]
+    as_text = not all(isinstance(kind, NumericType) for kind in kinds)
+
+    def judged(name: str, row: DataFrame) -> DataFrame:
+        observed, measures = F.col("observed"), row.columns
+        for measure, check in zip(measures, checks):
+            verdict = F.struct(
+                F.lit(check.name).alias("check_name"),
+                (observed.cast("string") if as_text else observed).alias("observed"),
+                F.ifnull(check.condition(observed), F.lit(False)).alias("passed"),
+            )
+            row = row.withColumn("observed", F.col(measure)).withColumn(measure, verdict)
+        return row.select(F.lit(name).alias("table_name"), F.inline(F.array(*measures)))
+
+    return stack(judged(name, row) for name, row in measured.items())
 
 
 def check_non_empty(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,11 +112,18 @@ def check_non_empty(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def enforce(results: DataFrame) -> None:
-    """Raise a `QualityError` that names the failed checks in `results`, if there are any."""
+    """Raise a `QualityError` that names the failed checks in `results`, if there are any.
+
+    A long message ends in each check's number of failures, and the error carries them all.
+    """
     failed = results.where(~F.col("passed"))
     subject = [name for name in results.columns if name not in ("observed", "passed")]
     text = F.format_string("%s (observed %s)", F.concat_ws(" ", *subject), "observed")
     named = failed.select(text.alias("text")).orderBy("text").take(_FAILURES_NAMED)
-    if named:
-        total = len(named) if len(named) < _FAILURES_NAMED else failed.count()
-        raise QualityError(f"Failed checks ({total}): " + "; ".join(row.text for row in named))
+    if not named:
+        return
+    counts = dict(sorted(failed.groupBy("check_name").count().collect()))
+    total, details = sum(counts.values()), [row.text for row in named]
+    if total > len(named):
+        details.append("in all " + ", ".join(f"{n} of {check}" for check, n in counts.items()))
+    raise QualityError(f"Failed checks ({total}): " + "; ".join(details), failed)

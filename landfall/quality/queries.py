@@ -1,5 +1,7 @@
 """Checks and audits of the tables in an input folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,14 @@ from landfall.functions.values import admission_number
 from landfall.model.entries import read_entries, to_entries
 from landfall.model.readings import to_readings
 from landfall.operators.joins import stack
-from landfall.quality import audits, batches, checks, profiles
+from landfall.plans.backfill import backfill
+from landfall.quality import audits, batches, checks, profiles, query_checks
 from landfall.schemas import CODE_LISTS, LOADED_FIELDS, STATION
 from landfall.sources import tables
 from landfall.sources.inputs import read_code_lists, read_input
+from landfall.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 # The columns that are meant to identify a row of each input table.
 DECLARED_KEYS = {
@@ -41,16 +47,19 @@ def check_tables_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the publishing gate: the rows that a full load gives each of the 8 tables."""
     records = read_input(spark, data_dir, "raw_arrivals")
     temperatures = read_input(spark, data_dir, "city_temperatures")
-    verdicts = batches.judge_batches(records, to_entries(records))
-    sound = [row.extract_file for row in verdicts.where("sound").collect()]
-    return checks.check_non_empty(
+    sound = batches.judge_batches(records, to_entries(records)).where("sound")
+    has_entries = checks.Check(
+        "non_empty", lambda _: F.zeroifnull(F.sum("entries")), lambda n: n > 0
+    )
+    fact = checks.run_checks([checks.CheckedTable(tables.US_ENTRIES.name, sound)], [has_entries])
+    shared = checks.check_non_empty(
         {
-            tables.US_ENTRIES.name: to_entries(records.where(F.col("extract_file").isin(sound))),
             **read_code_lists(spark, data_dir),
             tables.FULL_TEMPERATURE_DATA.name: temperatures,
             tables.TEMP_SUMMARY.name: temperature_summary(to_readings(temperatures)),
         }
     )
+    return fact.union(shared)
 
 
 def run_declared_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +79,16 @@ def run_declared_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_checks(map(checked, DECLARED_KEYS), declared)
 
 
+def audit_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each report of a backfill has rows and sound labels, and adds up to the fact."""
+    warehouse, months = Warehouse.scratch(spark), []
+    try:
+        months = backfill(warehouse, data_dir)
+    except checks.QualityError as error:
+        log.error("Nothing was published. %s", error)
+    return query_checks.audit_reports(warehouse, months)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each extract's raw rows, and what the cleaning rules found."""
     return audits.cleaning_audit(read_input(spark, data_dir, "raw_arrivals"))

@@ -42,6 +42,28 @@ def test_all_checks_are_evaluated_and_the_gate_names_the_failed_ones(spark):
     checks.enforce(results.where("passed"))
 
 
+def test_measures_of_different_types_are_each_judged_in_their_own(spark):
+    rows = spark.range(10).selectExpr("date_add(DATE '2016-01-01', int(id)) AS day")
+    declared = [
+        checks.has_rows(),
+        checks.Check.from_sql("text", "string(count(*))", "observed < '9'"),
+        checks.Check.from_sql("date", "max(day)", "observed >= '2016-01-11'"),
+        checks.Check.from_sql("boolean", "every(day IS NOT NULL)", "observed"),
+    ]
+    results = checks.run_checks([checks.CheckedTable("days", rows)], declared).collect()
+    expected = [("10", True), ("10", True), ("2016-01-10", False), ("true", True)]
+    assert [row[2:] for row in results] == expected
+
+
+def test_the_gate_accounts_for_every_one_of_many_failures(spark):
+    results = spark.range(300).selectExpr(
+        "if(id < 299, 'common', 'rare') AS check_name", "id AS observed", "false AS passed"
+    )
+    with pytest.raises(checks.QualityError, match="299 of common, 1 of rare") as raised:
+        checks.enforce(results)
+    assert raised.value.failures.count() == 300
+
+
 def test_the_gate_names_an_extract_and_its_failed_check(spark):
     records = frame(spark, "raw_arrivals", golden.january(4, arrdate=20485))
     with pytest.raises(

@@ -59,6 +59,11 @@ def test_steps_share_their_shuffles(spark, tiny_dir, name, shuffles):
     assert plan_of(QUERIES[name](spark, tiny_dir)).count("Exchange") == shuffles
 
 
+def test_the_dry_run_of_the_gate_finds_the_entries_once(spark, tiny_dir):
+    plan = plan_of(QUERIES["check_tables_non_empty"](spark, tiny_dir))
+    assert plan.count("Exchange hashpartitioning(admnum") == 1
+
+
 def test_the_choice_of_extract_reaches_the_scan(spark, tiny_dir):
     records = of_months(read_input(spark, tiny_dir, "raw_arrivals"), [JANUARY])
     assert re.search(r"PushedFilters: .*extract_file,i94_jan16", plan_of(to_entries(records)))
