@@ -1,39 +1,51 @@
-"""Streams of arrival records: the running fact, and counts by channel and by port."""
+"""Streams of arrival records: the running fact, and counts by channel and by port.
+
+No record is dropped as late, so the admissions seen so far have to be remembered for good. They are
+kept in tables by month instead of in stream state. A batch appends what is new and counts the
+months that it touches again, so handling it twice changes nothing.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, StructType
 
-from landfall.functions.dates import compact_date, decode_sas_date
+from landfall.functions.dates import compact_date, decode_sas_date, month_index
 from landfall.functions.values import admission_number, code_text
 from landfall.plans.incremental import RUNNING_ENTRIES, merge_records
 from landfall.schemas import DATE, INT, LONG, RAW_ARRIVALS, TEXT, columns
+from landfall.session import materialize, run_together
+from landfall.sources.merge import add_new_rows
 from landfall.sources.tables import IMMIGRATION, OUTPUTS
-from landfall.sources.warehouse import Table, Warehouse
-from landfall.streaming.runtime import (
-    append_to,
-    first_sightings,
-    for_each_batch,
-    keep_current,
-    watch,
-)
+from landfall.sources.warehouse import Partition, Table, Warehouse, cluster_for_write
+from landfall.streaming.runtime import for_each_batch, watch
 
 # A record is late if it is filed more than this many days after the arrival.
 FILING_DEADLINE_DAYS = 7
 WEEK_DAYS = 7
 
-DAILY_CHANNEL_COUNTS = Table(
+
+def _by_month(namespace: str, name: str, *bases: StructType, **fields: DataType) -> Table:
+    return Table(namespace, name, columns(*bases, **fields, month_no=INT), ("month_no",))
+
+
+ON_TIME_ADMISSIONS = _by_month(
+    IMMIGRATION, "on_time_admissions", admnum=LONG, arrival_date=DATE, i94mode=TEXT
+)
+LATE_RECORDS = _by_month(IMMIGRATION, "late_records", RAW_ARRIVALS)
+DAILY_CHANNEL_COUNTS = _by_month(
     OUTPUTS,
     "daily_channel_counts",
-    columns(arrival_date=DATE, i94mode=TEXT, admissions=LONG, late_rows=LONG, year=INT),
-    partition_by=("year",),
+    arrival_date=DATE,
+    i94mode=TEXT,
+    admissions=LONG,
+    late_rows=LONG,
 )
-LATE_RECORDS = Table(IMMIGRATION, "late_records", RAW_ARRIVALS)
-WEEKLY_PORT_ARRIVALS = Table(
-    OUTPUTS,
-    "weekly_port_arrivals",
-    columns(i94port=TEXT, week_start=DATE, week_end=DATE, admissions=LONG, year=INT),
-    partition_by=("year",),
+PORT_ADMISSIONS = _by_month(
+    IMMIGRATION, "port_admissions", admnum=LONG, arrival_date=DATE, i94port=TEXT
+)
+WEEKLY_PORT_ARRIVALS = _by_month(
+    OUTPUTS, "weekly_port_arrivals", i94port=TEXT, week_start=DATE, week_end=DATE, admissions=LONG
 )
 
 
@@ -59,28 +71,31 @@ def start_daily_channel_counts(
     records = _usable_records(warehouse, landing)
     filed_after = F.datediff(compact_date("dtadfile", "YYYYMMDD"), _arrival_date())
     is_late = F.coalesce(filed_after > FILING_DEADLINE_DAYS, F.lit(False))
-
-    # An on-time record counts once per admission number, and a late one once per record.
-    countable = records.select(
-        _arrival_date().alias("arrival_date"),
-        code_text("i94mode").alias("i94mode"),
-        is_late.alias("is_late"),
-        F.when(is_late, F.col("src_pos")).otherwise(admission_number()).alias("identity"),
-    )
-    key = ["arrival_date", "i94mode"]
-    counts = (
-        first_sightings(countable)
-        .groupBy(*key)
-        .agg(
-            F.count_if(~F.col("is_late")).alias("admissions"),
-            F.count_if("is_late").alias("late_rows"),
+    day_and_channel = [_arrival_date().alias("arrival_date"), code_text("i94mode").alias("i94mode")]
+
+    def count(batch: DataFrame) -> None:
+        on_time = batch.where(~is_late).withColumn("i94mode", code_text("i94mode"))
+        late = materialize(batch.where(is_late))
+        months = set().union(
+            *run_together(
+                warehouse.spark,
+                lambda: _add_admissions(warehouse, ON_TIME_ADMISSIONS, on_time),
+                lambda: add_new_rows(warehouse, LATE_RECORDS, late, ["src_pos"]),
+            )
         )
-        .withColumn("year", F.year("arrival_date"))
-    )
-    return [
-        keep_current(warehouse, DAILY_CHANNEL_COUNTS, counts, key, every),
-        append_to(warehouse, LATE_RECORDS, records.where(is_late), every),
-    ]
+        admitted = _stored(warehouse, ON_TIME_ADMISSIONS, months)
+        diverted = _stored(warehouse, LATE_RECORDS, months).select("month_no", *day_and_channel)
+        counts = (
+            admitted.unionByName(diverted, allowMissingColumns=True)
+            .groupBy("month_no", "arrival_date", "i94mode")
+            .agg(
+                F.count("admnum").alias("admissions"),
+                F.count_if(F.isnull("admnum")).alias("late_rows"),
+            )
+        )
+        warehouse.overwrite(DAILY_CHANNEL_COUNTS, cluster_for_write(counts, ["month_no"]))
+
+    return [for_each_batch(warehouse, DAILY_CHANNEL_COUNTS.name, records, count, every)]
 
 
 def start_weekly_port_arrivals(
@@ -90,24 +105,43 @@ def start_weekly_port_arrivals(
 
     The spans are made from dates, because Spark's time windows would shift with the time zone.
     """
-    admissions = first_sightings(
-        _usable_records(warehouse, landing)
-        .dropna(subset="i94port")
-        .select("i94port", _arrival_date().alias("day"), admission_number().alias("admnum"))
-    )
-    counts = (
-        admissions.withColumn("days_in", F.explode(F.lit(list(range(WEEK_DAYS)))))
-        .groupBy("i94port", F.date_sub("day", "days_in").alias("week_start"))
-        .agg(F.count("*").alias("admissions"))
-        .withColumn("week_end", F.date_add("week_start", WEEK_DAYS - 1))
-        .withColumn("year", F.year("week_start"))
+    records = _usable_records(warehouse, landing).dropna(subset="i94port")
+
+    def count(batch: DataFrame) -> None:
+        touched = _add_admissions(warehouse, PORT_ADMISSIONS, batch)
+        # A week is stored in the month where it starts, and can reach into the next.
+        starting = touched | {(month - 1,) for (month,) in touched}
+        counts = (
+            _stored(warehouse, PORT_ADMISSIONS, starting | {(month + 1,) for (month,) in touched})
+            .groupBy("i94port", "arrival_date")
+            .count()
+            .withColumn("days_in", F.explode(F.lit(list(range(WEEK_DAYS)))))
+            .groupBy("i94port", F.date_sub("arrival_date", "days_in").alias("week_start"))
+            .agg(F.sum("count").alias("admissions"))
+            .withColumn("week_end", F.date_add("week_start", WEEK_DAYS - 1))
+            .withColumn("month_no", month_index("week_start"))
+            .where(WEEKLY_PORT_ARRIVALS.within(starting))
+        )
+        warehouse.overwrite(WEEKLY_PORT_ARRIVALS, cluster_for_write(counts, ["month_no"]))
+
+    return [for_each_batch(warehouse, WEEKLY_PORT_ARRIVALS.name, records, count, every)]
+
+
+def _add_admissions(warehouse: Warehouse, table: Table, records: DataFrame) -> set[Partition]:
+    decoded = records.withColumns({"admnum": admission_number(), "arrival_date": _arrival_date()})
+    return add_new_rows(
+        warehouse, table, materialize(decoded.select(table.schema.names).distinct())
     )
-    return [keep_current(warehouse, WEEKLY_PORT_ARRIVALS, counts, ["i94port", "week_start"], every)]
+
+
+def _stored(warehouse: Warehouse, table: Table, months: set[Partition]) -> DataFrame:
+    return warehouse.read(table).where(table.within(months))
 
 
 def _usable_records(warehouse: Warehouse, landing: str) -> DataFrame:
     records = watch(warehouse.spark, landing, RAW_ARRIVALS)
-    return records.where((admission_number() != 0) & _arrival_date().isNotNull())
+    usable = records.where((admission_number() != 0) & _arrival_date().isNotNull())
+    return usable.withColumn("month_no", month_index(_arrival_date()))
 
 
 def _arrival_date() -> Column:

@@ -1,56 +1,47 @@
-"""Pairing a stream of open arrivals with a stream of departure notices."""
+"""Pairing a stream of open arrivals with a stream of departure notices.
 
-from collections.abc import Sequence
+Either side can come at any time, so both are kept in tables instead of in stream state. Each batch
+is joined to what is stored, which lets the join measure its skew anew every time.
+"""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from landfall.functions.dates import decode_sas_date, stay_days
-from landfall.model.entries import PLACEHOLDER_ADMISSION, drop_invalid_keys
-from landfall.operators.joins import HOT_SHARE, lane_count
-from landfall.schemas import DATE, INT, LATE_DEPARTURES, LONG, RAW_ARRIVALS, columns
+from landfall.model.entries import drop_invalid_keys
+from landfall.operators.joins import join_lookup, narrowed_to
+from landfall.schemas import DATE, LATE_DEPARTURES, LONG, RAW_ARRIVALS, columns
+from landfall.session import materialize, run_together
+from landfall.sources.merge import add_new_rows
 from landfall.sources.tables import IMMIGRATION
 from landfall.sources.warehouse import Table, Warehouse
-from landfall.streaming.runtime import append_to, first_sightings, watch
+from landfall.streaming.runtime import for_each_batch, watch
 
 LONGEST_STAY_DAYS = 365
 
+OPEN_ARRIVALS = Table(IMMIGRATION, "open_arrivals", columns(admnum=LONG, arrival_date=DATE))
+NOTICED_DEPARTURES = Table(
+    IMMIGRATION, "noticed_departures", columns(admnum=LONG, notice_id=LONG, departure_date=DATE)
+)
 MATCHED_DEPARTURES = Table(
     IMMIGRATION,
     "matched_departures",
-    columns(
-        admnum=LONG, arrival_date=DATE, notice_id=LONG, departure_date=DATE, length_of_stay=LONG
-    ),
-)
-MATCHING_LAYOUT = Table(
-    IMMIGRATION, "matching_layout", columns(hot_numbers=ArrayType(LONG), lanes=INT)
+    columns(OPEN_ARRIVALS.schema, notice_id=LONG, departure_date=DATE, length_of_stay=LONG),
 )
 
 
-def match_departures(
-    records: DataFrame, notices: DataFrame, hot_numbers: Sequence[int], lanes: int
-) -> DataFrame:
-    """Each arrival without a departure, with every notice for its number in the following year.
+def match_departures(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """Each open arrival, with every departure under its number in the following year.
 
-    A number has at most one open arrival per day, but any count of notices. The notices of the
-    `hot_numbers` are therefore dealt into `lanes`, and their arrivals copied to each lane.
+    Time is cut into spans of the longest stay, and an arrival looks only into its own and the next.
+    A number has at most one open arrival per day, but any count of notices, which are spread out.
     """
-    own_lanes = F.when(F.col("admnum").isin(list(hot_numbers)), lanes).otherwise(1)
-    arrivals = first_sightings(
-        drop_invalid_keys(records)
-        .where(decode_sas_date("depdate").isNull())
-        .select("admnum", decode_sas_date("arrdate").alias("arrival_date"))
-        .dropna()
-    ).withColumn("lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
-    departures = first_sightings(
-        drop_invalid_keys(notices)
-        .select("admnum", "notice_id", decode_sas_date("depdate").alias("departure_date"))
-        .dropna()
-    ).withColumn("lane", F.pmod(F.xxhash64("notice_id"), own_lanes).cast("int"))
+    span = _span("arrival_date")
+    looking = arrivals.withColumn("span", F.explode(F.array(span, span + 1)))
+    leaving = departures.withColumn("span", _span("departure_date"))
     return (
-        arrivals.join(departures, ["admnum", "lane"])
+        join_lookup(leaving, looking, ["admnum", "span"], "inner")
         .withColumn("length_of_stay", stay_days("arrival_date", "departure_date"))
         .where(F.col("length_of_stay").between(0, LONGEST_STAY_DAYS))
         .select(*MATCHED_DEPARTURES.schema.names)
@@ -58,33 +49,43 @@ def match_departures(
 
 
 def start_departure_matching(
-    warehouse: Warehouse,
-    arrivals_landing: str,
-    notices_landing: str,
-    every: str | None = None,
-    expected_hot: Sequence[int] = (PLACEHOLDER_ADMISSION,),
+    warehouse: Warehouse, arrivals_landing: str, notices_landing: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each pair to `MATCHED_DEPARTURES` once, whichever of its two sides lands first.
+    """Append each pair to `MATCHED_DEPARTURES` once, whichever of its two sides lands first."""
+    arrivals = (
+        drop_invalid_keys(watch(warehouse.spark, arrivals_landing, RAW_ARRIVALS))
+        .where(decode_sas_date("depdate").isNull())
+        .select("admnum", decode_sas_date("arrdate").alias("arrival_date"))
+    )
+    departures = drop_invalid_keys(watch(warehouse.spark, notices_landing, LATE_DEPARTURES)).select(
+        "admnum", "notice_id", decode_sas_date("depdate").alias("departure_date")
+    )
+    both = arrivals.unionByName(departures, allowMissingColumns=True)
 
-    Hot are the `expected_hot` numbers, and those frequent among the notices at the first start.
-    """
-    records = watch(warehouse.spark, arrivals_landing, RAW_ARRIVALS)
-    notices = watch(warehouse.spark, notices_landing, LATE_DEPARTURES)
-    pairs = match_departures(records, notices, *_layout(warehouse, notices_landing, expected_hot))
-    return [append_to(warehouse, MATCHED_DEPARTURES, pairs, every)]
-
-
-def _layout(warehouse: Warehouse, notices_landing: str, expected_hot: Sequence[int]) -> Row:
-    """The join's state is laid out by its lanes, so they are chosen once and then kept."""
-    if stored := warehouse.read(MATCHING_LAYOUT).first():
-        return stored
-    landed = drop_invalid_keys(
-        warehouse.spark.read.schema(LATE_DEPARTURES).parquet(notices_landing)
+    def pair(batch: DataFrame) -> None:
+        _pair_batch(warehouse, materialize(batch.distinct()))
+
+    return [for_each_batch(warehouse, MATCHED_DEPARTURES.name, both, pair, every)]
+
+
+def _pair_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    sides = (OPEN_ARRIVALS, NOTICED_DEPARTURES)
+    arrivals, departures = (batch.select(table.schema.names).dropna() for table in sides)
+
+    def all_so_far(table: Table, landed: DataFrame, other_side: DataFrame) -> DataFrame:
+        add_new_rows(warehouse, table, landed)
+        return narrowed_to(warehouse.read(table), other_side.select("admnum"))
+
+    all_arrivals, all_departures = run_together(
+        warehouse.spark,
+        lambda: all_so_far(OPEN_ARRIVALS, arrivals, departures),
+        lambda: all_so_far(NOTICED_DEPARTURES, departures, arrivals),
     )
-    frequent = landed.freqItems(["admnum"], HOT_SHARE).toDF("frequent")
-    layout = frequent.select(
-        F.array_union("frequent", F.lit(list(expected_hot))).alias("hot_numbers"),
-        F.lit(lane_count(warehouse.spark)).alias("lanes"),
+    pairs = match_departures(arrivals, all_departures).union(
+        match_departures(all_arrivals, departures)
     )
-    warehouse.overwrite(MATCHING_LAYOUT, layout)
-    return warehouse.read(MATCHING_LAYOUT).first()
+    add_new_rows(warehouse, MATCHED_DEPARTURES, materialize(pairs.distinct()))
+
+
+def _span(day: str) -> Column:
+    return F.floor(F.unix_date(day) / LONGEST_STAY_DAYS)

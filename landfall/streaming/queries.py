@@ -37,13 +37,13 @@ def stream_entries_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time admissions and late records per day and entry channel."""
     start, table = arrivals.start_daily_channel_counts, arrivals.DAILY_CHANNEL_COUNTS
-    return _replayed(spark, data_dir, start, table, "raw_arrivals").drop("year")
+    return _replayed(spark, data_dir, start, table, "raw_arrivals").drop("month_no")
 
 
 def stream_weekly_port_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's admissions over a sliding seven days."""
     start, table = arrivals.start_weekly_port_arrivals, arrivals.WEEKLY_PORT_ARRIVALS
-    return _replayed(spark, data_dir, start, table, "raw_arrivals").drop("year")
+    return _replayed(spark, data_dir, start, table, "raw_arrivals").drop("month_no")
 
 
 def stream_match_departures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""What the streaming jobs share: watching a folder, dropping repeats and starting a query."""
+"""What the streaming jobs share: watching a folder and starting a query."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -31,30 +30,6 @@ def watch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, whichever batch it first comes in.
-
-    A streaming `dropDuplicates` shuffles every copy of a row to one task. Copies are therefore
-    first dropped within each Arrow batch, where they are read.
-    """
-
-    def drop_local_copies(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates()
-
-
-def append_to(
-    warehouse: Warehouse, table: Table, stream: DataFrame, every: str | None
-) -> StreamingQuery:
-    """Append a stream to a table of its own, exactly once, through Spark's file sink."""
-    with _state_on_disk(warehouse.spark):
-        return _writer(warehouse, table.name, stream, every).toTable(warehouse.create(table))
-
-
 def keep_current(
     warehouse: Warehouse, table: Table, totals: DataFrame, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:

@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.operators import joins
 from landfall.plans.arrivals import REFUSED_BATCHES
 from landfall.plans.incremental import RUNNING_ENTRIES
 from landfall.reports.publishing import STATE_TRIP_REASONS
+from landfall.session import settings
 from landfall.sources.tables import US_ENTRIES
 from landfall.streaming import arrivals, deliveries, departures, temperatures
-from landfall.streaming.replay import await_all
+from landfall.streaming.replay import await_all, replay
 from landfall.streaming.runtime import STATE_SETTINGS
 from tests.building import frame, reading, record, sas
 from tests.comparing import assert_same_rows
@@ -85,6 +87,35 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, tm
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_state_has_as_many_partitions_as_the_session_asks_for(spark, warehouse):
+    wanted = spark.sparkContext.defaultParallelism + 3
+    readings = frame(spark, "city_temperatures", [reading(None, 10.0)])
+    with settings(spark, {"spark.sql.shuffle.partitions": str(wanted)}):
+        replay(warehouse, temperatures.start_running_summary, readings)
+    checkpoints = Path(urlparse(warehouse.path("checkpoints")).path)
+    assert len(list(checkpoints.glob("*/state/0/[0-9]*"))) == wanted
+
+
+def test_a_number_that_turns_hot_later_is_split(
+    spark, warehouse, tmp_path, as_if_large, monkeypatch
+):
+    lanes, measure = [], joins.hot_keys
+
+    def recording(rows, keys):
+        lanes.extend((hot := measure(rows, keys)).values())
+        return hot
+
+    monkeypatch.setattr(joins, "hot_keys", recording)
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    land(spark, folders[0], "raw_arrivals", [record(7, depdate=None)])
+    for ids, is_split in ((range(1), False), (range(1, 500), True)):
+        notices = [(n, datetime(2016, 6, 1), 7, sas(2016, 1, 10) + n) for n in ids]
+        land(spark, folders[1], "late_departures", notices)
+        await_all(departures.start_departure_matching(warehouse, *folders))
+        assert bool(lanes) == is_split
+    assert warehouse.read(departures.MATCHED_DEPARTURES).count() == 366
+
+
 def test_a_pair_is_appended_once_whichever_side_comes_first(spark, warehouse, tmp_path):
     def notice(number):
         return (number, datetime(2016, 6, 1), number, sas(2016, 1, 12))
