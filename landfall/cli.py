@@ -17,17 +17,24 @@ from landfall.periods import Month
 from landfall.plans import departures, incremental, temperature_files
 from landfall.plans.backfill import backfill
 from landfall.plans.deliveries import apply_deliveries
+from landfall.plans.dimensions import reload_code_lists
 from landfall.plans.migration import migrate_fact
 from landfall.plans.monthly import load_shared_tables, refresh_month, require_rows
 from landfall.plans.quarantine import load_with_quarantine
+from landfall.plans.restatement import restate_reports
+from landfall.plans.takeover import take_over
 from landfall.quality.checks import Check, CheckedTable, QualityError, enforce, has_rows, run_checks
+from landfall.quality.query_checks import QueryCheck, audit_reports, run_query_checks
 from landfall.reports.custom import publish_analysis
 from landfall.reports.export import export_entries
-from landfall.reports.publishing import publish_months
+from landfall.reports.publishing import loaded_months, publish_months
+from landfall.reports.statements import stored_table
 from landfall.schemas import FACT
 from landfall.session import build_session, materialize
+from landfall.sources.delimited import scan_dimension_csv
 from landfall.sources.inputs import read_code_lists, read_input
-from landfall.sources.tables import CORE_TABLES, FULL_TEMPERATURE_DATA
+from landfall.sources.merge import compact
+from landfall.sources.tables import CORE_TABLES, FULL_TEMPERATURE_DATA, code_list_table
 from landfall.sources.warehouse import Warehouse
 from landfall.streaming.arrivals import (
     start_daily_channel_counts,
@@ -60,8 +67,10 @@ OPTIONS = {
     "name": dict(required=True),
     "sql_file": dict(required=True, type=Path, help="statement using {entries}, :year and :month"),
     "keep": dict(action="store_true", help="fail instead of replacing a published report"),
-    "tables": dict(nargs="+", choices=CORE_TABLES, default=CORE_TABLES, metavar="TABLE"),
+    "tables": dict(nargs="+", default=CORE_TABLES, metavar="TABLE", help="any stored tables"),
     "check": dict(nargs=3, action="append", metavar=("NAME", "MEASURE", "CONDITION")),
+    "query": dict(nargs=3, action="append", metavar=("NAME", "QUERY", "CONDITION")),
+    "file": dict(required=True, help="text file with the header code;name"),
     "job": dict(required=True, choices=STREAMS),
     "landing": dict(required=True, help="folder to watch"),
     "notices": dict(required=True, help="folder to watch for departure notices"),
@@ -134,19 +143,51 @@ def _migrate(warehouse: Warehouse, legacy: str):
 
 
 def _analyze(warehouse: Warehouse, name: str, run_date: date, sql_file: Path, keep: bool):
-    """Publish your own SQL statement over the fact as a report for one month."""
+    """Publish your own SQL statement over stored tables as a report for one month."""
     statement = sql_file.read_text(encoding="utf-8")
     table = publish_analysis(warehouse, name, run_date, statement, replace=not keep)
     log.info("Published: %s", table)
 
 
-def _check(warehouse: Warehouse, tables: Sequence[str], check: list[list[str]] | None):
-    """Check core tables for rows, or by SQL expressions, and fail if any check does."""
-    checks = [Check.from_sql(*parts) for parts in check] if check else [has_rows()]
-    checked = [CheckedTable(name, warehouse.read(CORE_TABLES[name])) for name in tables]
-    results = materialize(run_checks(checked, checks))
-    results.show(len(checked) * len(checks), truncate=False)
-    enforce(results)
+def _check(
+    warehouse: Warehouse,
+    tables: Sequence[str],
+    check: list[list[str]] | None,
+    query: list[list[str]] | None,
+):
+    """Check tables for rows, by SQL expressions or by whole queries, and fail if any check does."""
+    results = run_query_checks(warehouse, tables, [QueryCheck(*parts) for parts in query or []])
+    if check or not query:
+        checks = [Check.from_sql(*parts) for parts in check] if check else [has_rows()]
+        checked = [CheckedTable(name, stored_table(warehouse, name)) for name in tables]
+        results = results.union(run_checks(checked, checks).to(results.schema))
+    _show_and_enforce(results)
+
+
+def _audit_reports(warehouse: Warehouse, months: list[Month] | None):
+    """Check the published reports, and reconcile them with the fact table."""
+    chosen = Month.through(*months) if months else loaded_months(warehouse)
+    _show_and_enforce(audit_reports(warehouse, chosen))
+
+
+def _restate(warehouse: Warehouse, input_dir: str):
+    """Apply resent months, notices and revised temperatures, and reissue the affected reports."""
+    names = ("resent_arrivals", "late_departures", "temperature_lines")
+    reissued = restate_reports(warehouse, *(_input(warehouse, input_dir, name) for name in names))
+    log.info("Reissued: %s", ", ".join(reissued) or "nothing")
+
+
+def _load_code_list(warehouse: Warehouse, name: str, file: str):
+    """Load or replace a code list of any name."""
+    rows = scan_dimension_csv(warehouse.spark, file, code_list_table(name).schema)
+    reload_code_lists(warehouse, {name: rows})
+
+
+def _compact(warehouse: Warehouse, months: list[Month] | None):
+    """Join the small files that daily and streaming merges have appended."""
+    merged = (incremental.RUNNING_ENTRIES, incremental.ADMISSIONS, departures.STAYS)
+    for table in filter(warehouse.holds, merged):
+        compact(warehouse, table, Month.through(*months) if months else warehouse.partitions(table))
 
 
 def _stream(warehouse: Warehouse, job: str, landing: str, every: str | None):
@@ -182,6 +223,9 @@ COMMANDS: dict[str, Callable] = {
     "backfill": _backfill,
     "load-shared": load_shared_tables,
     "apply-deliveries": _apply_deliveries,
+    "restate": _restate,
+    "take-over": take_over,
+    "load-code-list": _load_code_list,
     "load-day": _load_day,
     "upsert-admissions": _upsert_admissions,
     "merge-departures": _merge_departures,
@@ -193,6 +237,8 @@ COMMANDS: dict[str, Callable] = {
     "migrate": _migrate,
     "analyze": _analyze,
     "check": _check,
+    "audit-reports": _audit_reports,
+    "compact": _compact,
     "stream": _stream,
     "stream-departures": _stream_departures,
     "query": _query,
@@ -234,6 +280,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show_and_enforce(results: DataFrame) -> None:
+    results = materialize(results)
+    results.show(results.count(), truncate=False)
+    enforce(results)
+
+
 def _input(warehouse: Warehouse, input_dir: str, name: str) -> DataFrame:
     return read_input(warehouse.spark, input_dir, name)
 

@@ -25,6 +25,7 @@ from landfall.plans import (
     incremental,
     monthly,
     quarantine,
+    restatement,
     temperature_files,
     temperatures,
 )
@@ -141,6 +142,19 @@ def replace_resent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.entries_with_delivery(warehouse)
 
 
+def restate_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backfill, then all corrections carried through to its reports. Returns every edition."""
+    warehouse = Warehouse.scratch(spark)
+    corrections = ("resent_arrivals", "late_departures", "temperature_lines")
+    try:
+        if backfill.backfill(warehouse, data_dir):
+            tables = (read_input(spark, data_dir, name) for name in corrections)
+            restatement.restate_reports(warehouse, *tables)
+    except QualityError as error:
+        log.error("Nothing was published. %s", error)
+    return warehouse.read(restatement.REPORT_EDITIONS)
+
+
 def daily_incremental_load(
     spark: SparkSession, data_dir: str, run_dates: tuple[date, ...] = DAILY_RUN_DATES
 ) -> DataFrame:

@@ -41,6 +41,9 @@ def test_a_month_from_first_load_to_correction(run, warehouse, folder, tmp_path)
     assert run("check") == 0
     young = ("--check", "young", "max(i94bir)", "observed < 18")
     assert run("check", "--tables", "us_entries", *young) == 1
+    labelled = ("--query", "labelled", "SELECT country_name FROM {table}", "observed = 'FRANCE'")
+    assert run("check", "--tables", "feb2016_length_of_stay", *labelled) == 0
+    assert run("audit-reports") == 0
 
     assert run("apply-deliveries", "--input-dir", folder) == 0
     assert table(warehouse, "outputs.feb2016_length_of_stay") == [("JAPAN", 5)]
