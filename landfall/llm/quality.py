@@ -5,6 +5,8 @@ model is one log ratio per bucket and travels inside the plan, so judging shuffl
 """
 
 import math
+import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from landfall.llm.frames import bounded_sample, computed_once, unwrapped, words, wrapped
 
 # A token is a run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# Java looks listed characters up in one table, while it tests named classes one after another.
+_PUNCTUATION = re.escape(string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _SYMBOL = r"[#*$%&|<>]"
 
 
@@ -73,8 +77,11 @@ def judge_quality(
     are kept, unless they are named like a result.
     """
     rows = wrapped(docs, text=F.ifnull("text", F.lit("")))
-    for name, value in (("words", words("text")), ("triples", _triples()), ("tokens", _tokens())):
-        rows = computed_once(rows, name, value)
+    rows = computed_once(rows, "words", words("text"))
+    rows = computed_once(rows, "place_bits", F.length(F.bin(F.size("words"))))
+    rows = computed_once(rows, "triples", _triples())
+    rows = computed_once(rows, "triples", F.sort_array("triples"))
+    rows = computed_once(rows, "tokens", _tokens())
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     counts = {
@@ -121,21 +128,25 @@ def _mean_ratio(log_ratios: Sequence[float]) -> Column:
 
 
 def _triples() -> Column:
-    """Every run of three `words` followed by its place, sorted to bring equal runs together."""
+    """A number for every run of three `words`: its hash, and its place in the low `place_bits`."""
 
     def triple(word: Column, place: Column) -> Column:
-        following = (F.get("words", place + step) for step in (1, 2))
-        return F.concat_ws(" ", word, *following, place.cast("string"))
+        hashed = F.xxhash64(word, *(F.get("words", place + step) for step in (1, 2)))
+        return F.call_function("shiftleft", hashed, F.col("place_bits")).bitwiseOR(place)
 
-    firsts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, triple))
+    return F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))), triple)
 
 
 def _repeated_words() -> Column:
+    """Sorting has brought equal runs together. Neighbours with one hash are compared as words."""
+    limit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place_bits"))
+
     def places(triple: Column, at: Column) -> Column:
         following = F.get("triples", at + 1)
-        same = F.substring_index(triple, " ", 3) == F.substring_index(following, " ", 3)
-        starts = [F.substring_index(one, " ", -1).cast("int") for one in (triple, following)]
-        return F.when(same, F.concat(*(F.sequence(start, start + 2) for start in starts)))
+        starts = [F.pmod(one, limit).cast("int") for one in (triple, following)]
+        ours, theirs = (F.slice("words", start + 1, 3) for start in starts)
+        differing = F.call_function("shiftright", triple.bitwiseXOR(following), F.col("place_bits"))
+        covered = F.array(*(start + step for start in starts for step in range(3)))
+        return F.when((differing == 0) & (ours == theirs), covered)
 
     return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform("triples", places)))))
