@@ -14,9 +14,11 @@ from tokenizers import Tokenizer
 
 from landfall.llm.arrays import Words, offsets_of, owners_of, ranges, slices
 
-CACHED_WORDS = 500_000
+# About 250 MB in each Python worker.
+CACHED_WORDS = 1_500_000
 
 _ID = np.dtype("<u4")
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 512
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -30,14 +32,15 @@ def tokenize_into_pieces(
     `ids` as little-endian 32-bit numbers. A null or empty text is one piece with just the end id.
     Each row is encoded by itself, also if its id is null or repeated. Other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in slices(batches, "text"):
-            encoder = encoder or _Encoder(definition.value)
-            ids, counts = encoder.encode(batch["text"])
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            # A worker keeps its copy of a broadcast value, so the cache serves its later tasks too.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            ids, counts = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(ids, offsets_of(counts)[1:], end_id)
             yield _cut(batch["doc_id"], ended, counts + 1, max_length)
 
