@@ -57,34 +57,41 @@ class _Element(NamedTuple):
 
 def text_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space made single spaces."""
-    flattener = _Flattener()
-    # Browsers read marked sections as comments, while the parser would raise an error on some.
-    flattener.feed((html or "").replace("<![", "<!-["))
-    flattener.close()
-    flattener.end_block()
+    blocks = _Flattener().blocks_of(html or "")
+    if all(block.markup == _FURNITURE for block in blocks):
+        # A form, or a wrapper that is named after its sidebar, may enclose the whole page.
+        blocks = _Flattener(free_first_article=True).blocks_of(html or "")
 
     words = Counter()
-    for block in flattener.blocks:
+    for block in blocks:
         if block.markup != _FURNITURE:
             words[block.markup] += block.words
     enough = _LEAST_SHARE * words.total()
     content = max((level for level in words if words[level] >= enough), default=_UNNAMED)
     inside = int(content != _UNNAMED)
-    return [b._replace(markup=inside if b.markup >= content else -1) for b in flattener.blocks]
+    return [b._replace(markup=inside if b.markup >= content else -1) for b in blocks]
 
 
 class _Flattener(HTMLParser):
     """Collects blocks, with the level of their element in place of `markup`."""
 
-    def __init__(self) -> None:
+    def __init__(self, free_first_article: bool = False) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self._free_next_article = free_first_article
+        self._blocks: list[Block] = []
         self._open = [_Element("", _UNNAMED, False)]
         self._open_tags: Counter[str] = Counter()
         self._link_depth = 0
         self._text: list[str] = []
         self._linked: list[str] = []
 
+    def blocks_of(self, html: str) -> list[Block]:
+        # Browsers read marked sections as comments, while the parser would raise an error on some.
+        self.feed(html.replace("<![", "<!-["))
+        self.close()
+        self._end_block()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self._link_depth = len(self._open) if "href" in dict(attrs) else 0
@@ -93,7 +100,7 @@ class _Flattener(HTMLParser):
         elif tag in UNREAD_TAGS:
             self._push(_Element(tag, self._open[-1].level, True))
         elif tag in BLOCK_TAGS and not self._open[-1].unread:
-            self.end_block()
+            self._end_block()
             last = self._open[-1].tag
             if last == "p" or (last == tag and tag in SELF_ENDING_TAGS):
                 self.handle_endtag(last)
@@ -105,7 +112,7 @@ class _Flattener(HTMLParser):
             self._link_depth = 0
         elif self._open_tags[tag]:
             if tag in BLOCK_TAGS:
-                self.end_block()
+                self._end_block()
             closed = None
             while closed != tag:
                 closed = self._open.pop().tag
@@ -118,12 +125,12 @@ class _Flattener(HTMLParser):
             self._text.append(data)
             self._linked.append(data if self._link_depth else " ")
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if words := "".join(self._text).split():
             density = min(len("".join(self._linked).split()) / len(words), 1.0)
             tag, level, _ = self._open[-1]
             heading = int(tag in HEADING_TAGS)
-            self.blocks.append(Block(" ".join(words), len(words), density, heading, level))
+            self._blocks.append(Block(" ".join(words), len(words), density, heading, level))
         self._text, self._linked = [], []
 
     def _push(self, element: _Element) -> None:
@@ -144,7 +151,11 @@ class _Flattener(HTMLParser):
 
         labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         names = {tag, *map(str.lower, _NAME.findall(_LAYOUT_SWITCH.sub("", labels)))}
-        if parent.level == _FURNITURE or names & FURNITURE_NAMES:
+        if names & FURNITURE_NAMES:
+            return _FURNITURE
+        if self._free_next_article and names & ARTICLE_NAMES:
+            self._free_next_article = False
+        elif parent.level == _FURNITURE:
             return _FURNITURE
         if tag == "article":
             return _ARTICLE_TAG

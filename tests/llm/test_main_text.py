@@ -53,8 +53,9 @@ def test_furniture_goes_in_any_layout(spark, tree):
         f'<body class="sidebar"><div class="has-sidebar"><p class="cookieNotice">{OTHER}'
         f'<div class="post"><h1>Title</h1><p>{LONG}</p><p hidden>{OTHER}</p><p>End.</p></div>'
         f'<form>{OTHER}</form><div class="comment"><div class="content">{OTHER}</div></div>',
+        f"<form>{MENU}<article><h1>Title</h1>{LONG}<hr>End.</article><div>{OTHER}</div></form>",
     ]
-    assert extract(spark, tree, pages) == [f"Title\n\n{LONG}\n\nEnd."] * 2
+    assert extract(spark, tree, pages) == [f"Title\n\n{LONG}\n\nEnd."] * 3
 
 
 def test_pages_that_name_no_parts(spark, tree):
