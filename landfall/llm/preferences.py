@@ -23,10 +23,17 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
-) -> DataFrame:
-    """Pair two frames of turns, each with `conv_id`, `turn`, `role` and `text`, by conversation.
+def both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two frames of turns as the one that `format_preferences` takes."""
+    ours, theirs = (
+        turns.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for side, turns in zip(_SIDES, (chosen, rejected))
+    )
+    return ours.union(theirs)
+
+
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format turns with a `conv_id`, `turn`, `role`, `text` and `side`: `chosen` or `rejected`.
 
     Returns `conv_id`, `prompt_turns`, `prompt`, the completions `chosen` and `rejected`, and their
     `chosen_mask` and `rejected_mask`. A mask lists the spans that carry loss: the text and closing
@@ -37,10 +44,12 @@ def format_preferences(
     `forged_marker` (a turn holds the template's opening or closing mark).
 
     Turns are compared by role and text, and a null in either is empty. They are ordered by `turn`,
-    null first, then by role and text. Repeated rows count once, rows with a null `conv_id` belong
-    to no conversation, and other columns are ignored.
+    null first, then by role and text. Repeated rows count once. Rows with a null `conv_id` or
+    without a side are ignored, as are other columns.
     """
-    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    content = (F.ifnull(name, F.lit("")).alias(name) for name in ("role", "text"))
+    turns = turns.where(F.isnotnull("conv_id") & F.col("side").isin(*_SIDES))
+    turns = turns.select("conv_id", "side", F.struct("turn", *content).alias("said"))
     pairs = turns.groupBy("conv_id").agg(
         *(_in_order(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in _SIDES),
         F.bool_or(_holds_marker(F.col("said"), template)).alias("forged"),
@@ -68,13 +77,6 @@ def format_preferences(
     return formatted.withColumn("problem", problem).drop("forged")
 
 
-def _turns(rows: DataFrame, side: str) -> DataFrame:
-    content = (F.ifnull(name, F.lit("")).alias(name) for name in ("role", "text"))
-    return rows.where("conv_id IS NOT NULL").select(
-        "conv_id", F.lit(side).alias("side"), F.struct("turn", *content).alias("said")
-    )
-
-
 def _in_order(turn: Column) -> Column:
     return F.transform(F.sort_array(F.collect_set(turn)), lambda said: said.dropFields("turn"))
 

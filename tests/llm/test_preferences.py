@@ -1,6 +1,8 @@
 """All chat turns here are made up for the tests."""
 
-from landfall.llm.preferences import ChatTemplate, format_preferences
+from pyspark.sql import functions as F
+
+from landfall.llm.preferences import ChatTemplate, both_sides, format_preferences
 from tests.comparing import plan_of
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -13,9 +15,8 @@ def turns(conversations):
 
 def formatted(spark, chosen, rejected, **options):
     sides = (table(spark, "conversations", rows) for rows in (chosen, rejected))
-    result = format_preferences(
-        *(with_clashing_columns(s, "side", "chosen") for s in sides), **options
-    )
+    said = with_clashing_columns(both_sides(*sides), "said", "chosen")
+    result = format_preferences(said.union(said.withColumn("side", F.lit(None))), **options)
     assert "Python" not in plan_of(result)
     return {row.conv_id: row for row in result.collect()}
 
