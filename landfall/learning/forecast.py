@@ -34,7 +34,7 @@ def forecast_daily_arrivals(
         .groupBy(F.col("i94addr").alias("state_code"), F.col("arrival_date").alias("day"))
         .agg(F.count("*").alias("actual"))
     )
-    history = counts.withColumn("ago", F.datediff(F.lit(first_day), "day"))
+    history = counts.withColumn("ago", F.datediff(F.lit(first_day), "day")).where("ago > 0")
     horizon = each_day(first_day, first_day + timedelta(days - 1)).alias("day")
     forecast = F.col("level") * F.col("weekday_factor") * F.col("share")
     return (
