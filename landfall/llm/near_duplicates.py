@@ -24,6 +24,7 @@ from landfall.llm.arrays import offsets_of, owners_of, slices
 from landfall.llm.frames import stored, unwrapped, with_group_totals, wrapped
 from landfall.llm.link_groups import smallest_reachable
 from landfall.llm.odd_sketches import SKETCH_BITS, MinHash, shingle_sets
+from landfall.operators.joins import salted_join
 from landfall.operators.ranking import dedup_keep_first
 from landfall.session import materialize
 
@@ -105,10 +106,10 @@ def _sets_of(texts: pa.Array, minhash: MinHash) -> list[np.ndarray]:
 def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """The members of each `pivot`'s neighbourhood, and the number of `parts` that it needs."""
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    buckets = with_group_totals(
-        banded, ["band"], "doc_id", pivot=(F.min, "doc_id"), size=(F.sum, F.lit(1))
-    )
-    belonging = buckets.where("size > 1").select("doc_id", "pivot").distinct()
+    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    # Nearly all buckets hold one document, so only the few crowded ones are worth salting.
+    pivots = stored(buckets.where("size > 1").drop("size"))
+    belonging = salted_join(banded, pivots, ["band"], "inner").select("doc_id", "pivot").distinct()
 
     load = F.greatest(F.col("n_shingles"), F.lit(PART_SHINGLES // PART_DOCS)).alias("load")
     described = distinct.select("doc_id", "text_key", "sketch", load)
