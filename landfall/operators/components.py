@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_lookup
-from landfall.session import materialize
+from landfall.session import materialize, stored
+
+# A checkpoint inherits its plan's size estimate, whose digits triple with each pass. Only written
+# files are measured afresh.
+_PASSES_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,6 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges.toDF("a", "b")))
     passes = [materialize(_leaders(edges, seed=0))]
     while not (edges := materialize(_contracted(edges, passes[-1]))).isEmpty():
+        if len(passes) % _PASSES_PER_WRITE == 0:
+            edges = stored(edges)
         passes.append(materialize(_leaders(edges, seed=len(passes))))
 
     final = passes.pop()
