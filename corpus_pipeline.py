@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from landfall.llm import queries
 from landfall.llm.curriculum import training_order
-from landfall.llm.frames import stored
 from landfall.llm.near_duplicates import drop_near_duplicates
 from landfall.llm.packing import pack_pieces
 from landfall.llm.repeated_passages import remove_repeated_passages
+from landfall.session import stored
 
 _READ_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
