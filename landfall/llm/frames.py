@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions.stats import up_to_row
 from landfall.operators.joins import lane_count
-from landfall.session import scratch_folder
 
 ROWS_PER_LANE = 128
 MAX_LANES = 65_536
@@ -45,13 +44,6 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for bulky rows: compressed, and readable a column at a time."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     """At most `bound` rows, chosen by the hash of `key`, so that every run takes the same keys."""
     draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import offsets_of, owners_of, slices
-from landfall.llm.frames import stored, unwrapped, with_group_totals, wrapped
+from landfall.llm.frames import unwrapped, with_group_totals, wrapped
 from landfall.llm.link_groups import smallest_reachable
 from landfall.llm.odd_sketches import SKETCH_BITS, MinHash, shingle_sets
 from landfall.operators.joins import salted_join
 from landfall.operators.ranking import dedup_keep_first
-from landfall.session import materialize
+from landfall.session import materialize, stored
 
 # A part of a neighbourhood holds about so many documents, and fewer if they are long.
 PART_DOCS = 256
