@@ -59,7 +59,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     copies = copies.select("doc_id", "first").where("doc_id != first")
 
     members = _neighbourhoods(distinct)
-    texts = stored(texts.join(members, ["doc_id", "text_key"], "left_semi").distinct())
+    # The members grow with the corpus, so they are not broadcast on the strength of an estimate.
+    needed = members.select("doc_id", "text_key").hint("shuffle_merge")
+    texts = stored(texts.join(needed, needed.columns, "left_semi").distinct())
     links = _links(_own_tiles(members), texts, minhash)
     groups = smallest_reachable(materialize(links.union(copies)))
     groups = _with_strays_linked(groups, members.where("parts > 1"), texts, minhash)
