@@ -7,9 +7,14 @@ with the wanted probability (Aumüller et al., ESA 2019), so recall needs no tun
 
 Rows are hashed by id into shards of bounded size, each with its own forest, and the queries visit
 the shards in blocks. No vector is copied per tree, and no common vector makes a shard hot.
+
+A query's neighbours are spread over the shards, so a shard by itself would go on ascending for
+results that others have long beaten. The shards therefore first pool their longest matches. The
+worst of the best of those is a *floor* under every true neighbour, and ends the ascent everywhere.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ranges
+from landfall.operators.joins import join_lookup
 from landfall.operators.ranking import top_per_group
+from landfall.session import materialize
 
 HASH_BITS = 40
+NO_FLOOR = -1.0
 
 # About so many vector components make a shard of rows, and a block of queries.
 SHARD_VALUES = 1 << 20
@@ -43,18 +51,35 @@ def nearest_by_cosine(
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = _part_count(vectors, SHARD_VALUES), _part_count(queries, BLOCK_VALUES)
     indexed = vectors.withColumn("shard", _own(shards)).withColumn("block", _every(blocks))
-    asking = queries.withColumn("block", _own(blocks)).withColumn("shard", _every(shards))
+    asking = queries.withColumn("block", _own(blocks))
+
+    search = partial(_search_shards, indexed, shards, count, trees)
+    floor = F.lit(NO_FLOOR)
+    if shards > 1:
+        pooled = search(asking.withColumn("floor", floor), recall=0)
+        floors = pooled.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score")
+        asking = join_lookup(asking, materialize(floors), ["vec_id"])
+        floor = F.ifnull("score", floor)
+    return search(asking.withColumn("floor", floor), recall)
+
+
+def _search_shards(
+    indexed: DataFrame, shards: int, count: int, trees: int, asking: DataFrame, recall: float
+) -> DataFrame:
+    """The best of all shards' results. At a `recall` of 0, each stops once it has `count` rows."""
 
     def search(rows: pa.Table, block: pa.Table) -> pa.Table:
         found = []
         if len(rows) and len(block):
             forest = Forest(rows["vec_id"].to_numpy(), _matrix(rows), trees)
-            for own, query in zip(block["vec_id"].to_pylist(), _matrix(block)):
-                found += [(own, *near) for near in forest.search(query, own, count, recall)]
+            asked = zip(block["vec_id"].to_pylist(), _matrix(block), block["floor"].to_pylist())
+            for own, query, floor in asked:
+                found += [(own, *near) for near in forest.search(query, own, count, recall, floor)]
         found = np.array(found, [("query_id", "i8"), ("vec_id", "i8"), ("score", "f8")])
         return pa.table({name: found[name] for name in found.dtype.names})
 
-    tiles = indexed.groupBy(_TILE).cogroup(asking.groupBy(_TILE))
+    visits = asking.withColumn("shard", _every(shards))
+    tiles = indexed.groupBy(_TILE).cogroup(visits.groupBy(_TILE))
     found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], count)
@@ -67,32 +92,41 @@ class Forest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int) -> None:
         self._ids, self._vectors = ids, vectors
         self._norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        self._directions = (vectors / self._norms[:, None]).astype(np.float32)
         self._planes = np.random.default_rng(0).normal(size=(trees, HASH_BITS, vectors.shape[1]))
         self._roots = np.arange(trees) << HASH_BITS
         strings = np.stack([_bit_strings(vectors @ planes.T) for planes in self._planes])
         self._rows = np.argsort(strings, axis=1).ravel()
         self._strings = (np.sort(strings, axis=1) + self._roots[:, None]).ravel()
 
-    def search(self, query: np.ndarray, own: int, count: int, recall: float) -> list[tuple]:
-        """The ids and cosines of the nearest rows found, leaving out the id `own`."""
+    def search(
+        self, query: np.ndarray, own: int, count: int, recall: float, floor: float = NO_FLOOR
+    ) -> list[tuple]:
+        """The ids and cosines of the nearest rows found, leaving out the id `own`.
+
+        `recall` holds for those of the nearest rows whose cosine is `floor` or more.
+        """
         met, nearest = self._ids == own, {}
         for depth, rows in self.ascend(query):
             fresh = np.zeros(len(met), bool)
             fresh[rows] = True
             rows = np.flatnonzero(fresh & ~met)
             met[rows] = True
+            if len(nearest) == count:
+                rows = self._contenders(rows, query, min(nearest.values()))
             if len(rows):
                 nearest = self._merged(nearest, rows, query, count)
-            if len(nearest) == count and self._chance_met(min(nearest.values()), depth) >= recall:
+            to_beat = max(min(nearest.values(), default=floor), floor)
+            if len(nearest) == count and self._chance_met(to_beat, depth) >= recall:
                 break
         return list(nearest.items())
 
     def ascend(self, query: np.ndarray):
         """Each prefix length from the longest match down to 0, with the rows that it adds."""
-        strings = self._roots + _bit_strings(self._planes @ query)
-        free = np.arange(HASH_BITS + 1)[:, None]
-        lows = np.searchsorted(self._strings, strings >> free << free)
-        highs = np.searchsorted(self._strings, ((strings >> free) + 1) << free)
+        strings = (self._roots + _bit_strings(self._planes @ query))[:, None]
+        free = np.arange(HASH_BITS + 1)
+        lows = np.searchsorted(self._strings, strings >> free << free).T
+        highs = np.searchsorted(self._strings, ((strings >> free) + 1) << free).T
 
         deepest = int(np.argmax((highs > lows).any(axis=1)))
         low = high = lows[deepest]
@@ -102,13 +136,18 @@ class Forest:
             yield HASH_BITS - level, self._rows[ranges(starts, ends - starts)]
             low, high = lows[level], highs[level]
 
+    def _contenders(self, rows: np.ndarray, query: np.ndarray, cosine: float) -> np.ndarray:
+        """The rows that may reach `cosine`, judged in single precision with room for its error."""
+        direction = (query / math.sqrt(query @ query)).astype(np.float32)
+        rough = np.einsum("ij,j->i", self._directions.take(rows, axis=0), direction)
+        return rows[rough >= cosine - (len(query) + 2) * np.finfo(np.float32).eps]
+
     def _merged(self, nearest: dict, rows: np.ndarray, query: np.ndarray, count: int) -> dict:
         # Unlike a matrix product, `einsum` gives equal vectors equal scores wherever they stand.
         products = np.einsum("ij,j->i", self._vectors[rows], query)
         scores = products / (self._norms[rows] * math.sqrt(np.einsum("j,j", query, query)))
-        good = scores >= (min(nearest.values()) if len(nearest) == count else -np.inf)
-        ids = np.concatenate((np.fromiter(nearest, np.int64), self._ids[rows[good]]))
-        scores = np.concatenate((list(nearest.values()), scores[good]))
+        ids = np.concatenate((np.fromiter(nearest, np.int64), self._ids[rows]))
+        scores = np.concatenate((list(nearest.values()), scores))
 
         merged: dict[int, float] = {}
         for place in np.lexsort((ids, -scores)):
