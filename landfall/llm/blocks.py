@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from landfall.llm.arrays import offsets_of, run_bounds
 from landfall.llm.frames import wrapped
 from landfall.schemas import LONG, columns
+from landfall.session import stored
 
 BLOCK_BYTES = 2 << 20
 
@@ -43,12 +44,21 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame) -> Blocks:
-        """Measure the documents and deal them out by `doc_id` and `text`."""
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+        """Measure the documents and deal them out by `doc_id` and `text`.
+
+        If the repeats of one row would overfill a block, rows are dealt by their place in the input
+        instead. That deal is stored, so that every pass and every retry sees the same blocks.
+        """
+        identity = F.xxhash64("doc_id", "text")
+        size, repeats = _measure(docs, identity)
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / BLOCK_BYTES), cores)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(wrapped(docs, block=block), math.ceil(count / _BLOCKS_PER_BUCKET))
+        if repeats > BLOCK_BYTES:
+            place = F.xxhash64(F.monotonically_increasing_id())
+            rows = stored(wrapped(docs, block=F.pmod(place, F.lit(count))))
+        else:
+            rows = wrapped(docs, block=F.pmod(identity, F.lit(count)))
+        return cls(rows, math.ceil(count / _BLOCKS_PER_BUCKET))
 
     def apply(
         self,
@@ -102,6 +112,15 @@ def in_sent_order(answers: pa.Table, field: str) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def _measure(docs: DataFrame, identity: Column) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that the repeats of one row add to it."""
+    width = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    alike = docs.groupBy(identity).agg(
+        F.sum(width).alias("size"), (F.sum(width) - F.max(width)).alias("repeats")
+    )
+    return alike.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("repeats"))).first()
+
+
 def _split(fields: Mapping, bounds: np.ndarray) -> dict[str, pa.Array]:
     offsets = pa.array(bounds, pa.int32())
     return {name: pa.ListArray.from_arrays(offsets, values) for name, values in fields.items()}
