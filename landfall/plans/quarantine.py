@@ -42,7 +42,7 @@ def judge_records(records: DataFrame) -> DataFrame:
         .when(has_stray_date(), "bad_arrival_date")
     )
     return (
-        decode_records(join_lookup(keyed, materialize(repeated), key))
+        decode_records(join_lookup(keyed, materialize(repeated), key, sparse=True))
         .withColumn("reason", computed_once(reason))
         .withColumn("first_pos", F.when(F.col("reason") == "repeat", F.col("first_pos")))
     )

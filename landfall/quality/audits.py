@@ -68,7 +68,7 @@ def repeated_admission_numbers(records: DataFrame) -> DataFrame:
     keyed = drop_invalid_keys(records)
     repeated = materialize(keyed.groupBy("admnum").count().where("count > 1").select("admnum"))
     return (
-        join_lookup(keyed, repeated, ["admnum"], "left_semi")
+        join_lookup(keyed, repeated, ["admnum"], "left_semi", sparse=True)
         .groupBy("admnum")
         .agg(
             F.count("*").alias("records"),
