@@ -126,8 +126,8 @@ def with_revisions(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     if not warehouse.holds(REVISED_HISTORY):
         return history
     revised = warehouse.read(REVISED_HISTORY).where("line_pos IS NOT NULL").select(history.columns)
-    others = join_lookup(history, revised.select(READING_KEY), READING_KEY, "left_anti")
-    return revised.unionByName(others)
+    keys = revised.select(READING_KEY)
+    return revised.unionByName(join_lookup(history, keys, READING_KEY, "left_anti", sparse=True))
 
 
 def _in_order_of_arrival(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import fits_broadcast, narrowed_to, salted_join
+from landfall.operators.joins import fits_broadcast, narrowed_to, salted_join, sift
 from landfall.session import materialize
 from landfall.sources.warehouse import Partition, Table, Warehouse, cluster_for_write
 
@@ -99,11 +99,12 @@ def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
 
 
 def _without(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows with other keys, ready to write. Few keys let them stay where they are."""
+    """The stored rows with other keys, ready to write. Only those in doubt are shuffled."""
     if fits_broadcast(keys):
         return stored.join(F.broadcast(keys), keys.columns, "left_anti")
-    others = salted_join(stored, keys, keys.columns, "left_anti").select(*table.schema.names)
-    return cluster_for_write(others, table.partition_by)
+    candidates, others = sift(stored, keys)
+    spared = salted_join(candidates, keys, keys.columns, "left_anti").select(*table.schema.names)
+    return others.select(spared.columns).unionByName(cluster_for_write(spared, table.partition_by))
 
 
 def _write(

@@ -1,12 +1,16 @@
 """Keys that are too many to broadcast must not send a whole table through a shuffle."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators import joins
-from landfall.plans import quarantine
+from landfall.plans import departures, quarantine, temperature_files
+from landfall.plans.deliveries import apply_deliveries
 from landfall.session import settings
-from tests.building import NAN, frame, record
+from landfall.sources.tables import US_ENTRIES
+from tests.building import NAN, frame, reading, record, sas
 from tests.comparing import assert_same_rows
 
 
@@ -26,6 +30,7 @@ def shuffled(monkeypatch):
         return salted_join(rows, *rest)
 
     monkeypatch.setattr(joins, "salted_join", counting)
+    monkeypatch.setattr("landfall.sources.merge.salted_join", counting)
     return counts
 
 
@@ -64,3 +69,35 @@ def test_sifting_loses_no_key_that_a_join_takes_as_equal(spark):
     rows = keyed(-0.0, NAN, None, 7.0)
     assert [part.count() for part in joins.sift(rows, keyed(0.0, -NAN, None))] == [3, 1]
     assert [part.count() for part in joins.sift(rows, keyed())] == [0, 4]
+
+
+def test_keys_that_are_too_many_to_broadcast_still_narrow_a_table(spark):
+    narrowed = {row.id for row in joins.narrowed_to(spark.range(2000), spark.range(50)).collect()}
+    assert narrowed >= set(range(50))
+    assert len(narrowed) < 150
+
+
+def test_notices_leave_the_other_entries_out_of_the_shuffle(spark, warehouse, shuffled):
+    apply_deliveries(warehouse, frame(spark, "raw_arrivals", [record(n) for n in range(1, 2001)]))
+    notices = [(n, datetime(2016, 6, 1), n, sas(2016, 1, 12)) for n in range(1, 51)]
+    departures.correct_fact(warehouse, frame(spark, "late_departures", notices))
+
+    stays = warehouse.read(US_ENTRIES).select("admnum", "length_of_stay").collect()
+    assert sorted(stays) == [(n, 2 if n <= 50 else 5) for n in range(1, 2001)]
+    assert 50 <= max(shuffled) < 150
+
+
+def test_revisions_leave_the_other_readings_out_of_the_shuffle(spark, warehouse, shuffled):
+    readings = [reading("2016-01-01", 1.0, f"Ash{n}") for n in range(1000)] * 2
+    history = frame(spark, "city_temperatures", readings)
+    lines = [(n, "a.csv", f"2016-01-01,8,0.5,Ash{n},France,45.00N,2.00E") for n in range(50)]
+    temperature_files.seed_history(warehouse, history)
+    temperature_files.merge_revisions(
+        warehouse, frame(spark, "temperature_lines", [(-1, "a.csv", "header"), *lines])
+    )
+
+    expected = [reading("2016-01-01", 8.0, f"Ash{n}") for n in range(50)] + readings[50:1000] * 2
+    merged = warehouse.read(temperature_files.REVISED_HISTORY).select(history.columns)
+    assert_same_rows(merged.collect(), expected)
+    assert_same_rows(temperature_files.with_revisions(warehouse, history).collect(), expected)
+    assert 100 <= max(shuffled) < 200
