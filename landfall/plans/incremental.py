@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from landfall.functions.dates import compact_date
-from landfall.model.entries import as_deliveries, to_entries, to_fact
+from landfall.model.entries import as_deliveries, drop_invalid_keys, to_entries, to_fact
+from landfall.operators.joins import in_one_shuffle
 from landfall.operators.ranking import dedup_keep_first
 from landfall.schemas import DATE, FACT, INT, LONG, PERIOD, RECORD_ORIGIN, columns, pick
 from landfall.sources.merge import upsert
@@ -71,11 +72,15 @@ def upsert_admissions(warehouse: Warehouse, records: DataFrame) -> None:
     settles the rest. The order in which batches are merged makes no difference.
     """
     recency = F.struct("delivery_no", "src_pos")
-    entries = to_fact(to_entries(as_deliveries(records)), "delivery_no", "src_pos")
-    offers = dedup_keep_first(entries, ["admnum"], [F.desc("delivery_no"), F.desc("src_pos")])
+    offers = in_one_shuffle(drop_invalid_keys(as_deliveries(records)), ["admnum"], _latest_entries)
     upsert(warehouse, ADMISSIONS, offers, ["admnum"], recency)
 
 
+def _latest_entries(records: DataFrame) -> DataFrame:
+    entries = to_fact(to_entries(records), "delivery_no", "src_pos")
+    return dedup_keep_first(entries, ["admnum"], [F.desc("delivery_no"), F.desc("src_pos")])
+
+
 def _same_extracts(records: DataFrame) -> Column | None:
     """A filter for the extracts that `records` belong to, if they are few enough to list."""
     names = [row[0] for row in records.select("extract_file").distinct().take(_LISTED_EXTRACTS)]

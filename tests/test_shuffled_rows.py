@@ -1,17 +1,18 @@
 """Keys that are too many to broadcast must not send a whole table through a shuffle."""
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators import joins
-from landfall.plans import departures, quarantine, temperature_files
+from landfall.plans import departures, incremental, quarantine, temperature_files
 from landfall.plans.deliveries import apply_deliveries
 from landfall.session import settings
 from landfall.sources.tables import US_ENTRIES
-from tests.building import NAN, frame, reading, record, sas
-from tests.comparing import assert_same_rows
+from tests.building import MARCH, NAN, frame, reading, record, sas
+from tests.comparing import assert_same_rows, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -101,3 +102,42 @@ def test_revisions_leave_the_other_readings_out_of_the_shuffle(spark, warehouse,
     assert_same_rows(merged.collect(), expected)
     assert_same_rows(temperature_files.with_revisions(warehouse, history).collect(), expected)
     assert 100 <= max(shuffled) < 200
+
+
+@pytest.fixture
+def offer_plans(monkeypatch):
+    """The plan of the offers in each merge of admissions."""
+    plans, upsert = [], incremental.upsert
+
+    def recording(warehouse, table, offers, *rest):
+        plans.append(plan_of(offers))
+        upsert(warehouse, table, offers, *rest)
+
+    monkeypatch.setattr(incremental, "upsert", recording)
+    return plans
+
+
+def test_admissions_are_chosen_in_one_shuffle(spark, warehouse, shuffled, offer_plans):
+    original = [record(n) for n in range(1, 2001)]
+    resent = [record(n, MARCH, delivery_no=1) for n in range(1951, 2011)]
+    incremental.upsert_admissions(warehouse, frame(spark, "raw_arrivals", original))
+    incremental.upsert_admissions(warehouse, frame(spark, "resent_arrivals", resent))
+
+    months = warehouse.read(incremental.ADMISSIONS).select("admnum", "arrival_month").collect()
+    assert sorted(months) == [(n, 1 if n <= 1950 else 3) for n in range(1, 2011)]
+    assert [plan.count("Exchange") for plan in offer_plans] == [1, 1]
+    assert 50 <= max(shuffled) < 150
+
+
+def test_a_hot_admission_number_is_thinned_out_before_its_shuffle(
+    spark, warehouse, offer_plans, as_if_large
+):
+    for name, batch in (("raw_arrivals", {}), ("resent_arrivals", {"delivery_no": 1})):
+        singles = [record(n, **batch) for n in range(1, 21)]
+        hot = [record(20, MARCH, **batch) for _ in range(200)]
+        records = frame(spark, name, [*singles, *hot, record(20, **batch)])
+        incremental.upsert_admissions(warehouse, records)
+
+        held = warehouse.read(incremental.ADMISSIONS).select("admnum", "src_pos").collect()
+        assert sorted(held) == [(r["admnum"], r["src_pos"]) for r in (*singles[:-1], hot[0])]
+        assert re.search(r"Exchange hash.*\n.*WindowGroupLimit.*Partial", offer_plans[-1])
